@@ -3,7 +3,7 @@
 On a cluster the session comes from the platform; jobs then only read two
 settings from it:
 
-- ``cabcarbon.output.dir``: root under which stage tables are written. When
+- ``spark.cabcarbon.output.dir``: root under which stage tables are written. When
   unset, tables go under the shared checkpoint folder the cluster names in
   ``spark.checkpoint.dir``, and failing that under the SQL warehouse folder.
 - ``spark.checkpoint.dir``: shared folder for reliable checkpoints.
@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "cabcarbon.output.dir"
+OUTPUT_DIR_CONF = "spark.cabcarbon.output.dir"
 
 
 def local_session(cores: str | int = "*", shuffle_partitions: int = 8, app_name: str = "cabcarbon") -> SparkSession:

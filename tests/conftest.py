@@ -30,7 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("cabcarbon.output.dir", str(tmp_path_factory.mktemp("tables")))
+        .config("spark.cabcarbon.output.dir", str(tmp_path_factory.mktemp("tables")))
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
