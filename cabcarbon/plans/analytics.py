@@ -546,6 +546,27 @@ FROM enriched GROUP BY ALL
 """
 
 
+def co2_by_dropoff_zone(spark: SparkSession, data_dir: str, years: Years = DEFAULT_YEARS) -> DataFrame:
+    """Trips, miles and CO2 per fleet and drop-off zone (where emissions end up).
+
+    The drop-off zone takes part in deduplication, as the pickup zone does for
+    ``co2_by_pickup_zone``; partial aggregation absorbs skewed zones.
+    """
+    e = inputs.enriched(spark, data_dir, years=years, extra_columns=("do_location_id",))
+    return e.groupBy("taxi_type", "do_location_id").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum(F.col("trip_distance").try_cast("decimal(38,6)")).cast("double").alias("total_miles"),
+        F.sum(ct.exact_kgs()).cast("double").alias("trip_co2_kgs"),
+    )
+
+
+CO2_BY_DROPOFF_ZONE_SQL = inputs_with((2024,), ("do_location_id",)) + f"""
+SELECT taxi_type, do_location_id, count(*) AS trip_count,
+       CAST(SUM(CAST(trip_distance AS DECIMAL(38,6))) AS DOUBLE) AS total_miles, {EXACT_CO2_SUM_SQL} AS trip_co2_kgs
+FROM enriched GROUP BY ALL
+"""
+
+
 def top_zone_pairs_by_co2(spark: SparkSession, data_dir: str, years: Years = DEFAULT_YEARS, k: int = 20) -> DataFrame:
     """Per fleet, the k pickup and drop-off zone pairs with the most CO2."""
     from pyspark.sql import Window

@@ -40,6 +40,7 @@ CASES = [
     (an.co2_by_passenger_count, an.CO2_BY_PASSENGER_COUNT_SQL, False),
     (an.co2_by_pickup_zone, an.CO2_BY_PICKUP_ZONE_SQL, False),
     (an.top_zone_pairs_by_co2, an.TOP_ZONE_PAIRS_BY_CO2_SQL, False),
+    (an.co2_by_dropoff_zone, an.CO2_BY_DROPOFF_ZONE_SQL, False),
     (an.speed_percentiles, an.SPEED_PERCENTILES_SQL, False),
     (an.trip_co2_histogram, an.TRIP_CO2_HISTOGRAM_SQL, False),
     (qa.raw_row_counts, qa.RAW_ROW_COUNTS_SQL, False),
