@@ -1,12 +1,10 @@
 """Distributions of trip values: percentiles, histograms, clipping, sketches.
 
 Exact nearest-rank percentiles are computed without gathering a group into
-one task. Values are first collapsed to ``(group, value, count)``; those rows
-are range-partitioned over all tasks by ``(group, value)`` and each task
-counts how many values it holds per group. The running count in front of each
-task comes from that small per-task table, and a second pass finds, in the
-one task whose range holds it, the value at each target rank. A single hot
-value is one row after the first step, so skew cannot concentrate work.
+one task: distinct values are cut into value ranges per group, ranked within
+each range, and offset by the counts of the lower ranges (see
+``exact_percentiles``). A single hot value is one row after the first step,
+so skew cannot concentrate work.
 """
 
 from __future__ import annotations
@@ -32,36 +30,55 @@ def exact_percentiles(
     group: Sequence[str],
     percents: Sequence[float],
     value: str = "value",
-    partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Nearest-rank percentiles per group: the smallest v with at least p% of values <= v.
 
-    Returns one row per group with ``n`` and one column ``p<percent>`` per
-    percent (``p50``, ``p90`` ...). Every group in ``values`` has n >= 1.
+    Returns one row per group with ``n``, ``max`` and one column ``p<percent>``
+    per percent (``p50``, ``p90`` ...).
+
+    1. Values are collapsed to ``(group, value, cnt)``: a value repeated over a
+       large share of rows becomes one row.
+    2. Each group's distinct values are cut into ``buckets`` ranges at bounds
+       taken from a quantile sketch. The bounds are computed once and kept as
+       a small literal table (groups x buckets), broadcast to every step, so
+       that is meant for a modest number of groups.
+    3. Counts per (group, bucket) give each bucket's offset, the number of
+       values in lower buckets (a window over that small table).
+    4. A running count within each (group, bucket), ordered by value, plus
+       the offset is each value's cumulative rank; the value whose range of
+       ranks holds ceil(p n) is the percentile. Buckets spread the sort over
+       ``groups x buckets`` tasks, so no group is sorted in one task.
     """
     spark = values.sparkSession
     group = list(group)
+    nb = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("cnt"))
-    sizes = counted.groupBy(*group).agg(F.sum("cnt").alias("n"))
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counted.repartitionByRange(nparts, *group, value).withColumn("part", F.spark_partition_id())
-    # Per task and group: how many values the task holds. Small: tasks x groups.
-    per_part = ranged.groupBy("part", *group).agg(F.sum("cnt").alias("part_cnt"))
-    w = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("part", *group, F.coalesce(F.sum("part_cnt").over(w), F.lit(0)).alias("offset"))
-    # Running count within each task's sorted range, plus the task's offset.
-    wl = Window.partitionBy("part", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (
-        ranged.join(F.broadcast(offsets), ["part", *group])
-        .withColumn("upto", F.col("offset") + F.sum("cnt").over(wl))
-        .join(F.broadcast(sizes), group)
+    fracs = [i / nb for i in range(1, nb)]
+    sketch = counted.groupBy(*group).agg(
+        F.sum("cnt").alias("n"),
+        F.max(value).alias("max"),
+        (F.percentile_approx(value, fracs, 10 * nb) if fracs else F.array().cast("array<double>")).alias("bounds"),
     )
+    # A quantile sketch depends on the order partial sketches merge in, so the
+    # bounds are computed once and reused as a literal table: every later step
+    # must bucket each value the same way. Size: groups x buckets.
+    bounds = spark.createDataFrame(sketch.collect(), sketch.schema)
+    # Bucket = how many bounds lie at or below the value (0 .. nb-1).
+    bucketed = counted.join(F.broadcast(bounds), group).withColumn(
+        "bucket", F.size(F.filter("bounds", lambda b: b <= F.col(value)))
+    )
+    per_bucket = bucketed.groupBy(*group, "bucket").agg(F.sum("cnt").alias("bucket_cnt"))
+    w = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*group, "bucket", F.coalesce(F.sum("bucket_cnt").over(w), F.lit(0)).alias("offset"))
+    wl = Window.partitionBy(*group, "bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = bucketed.join(offsets, [*group, "bucket"]).withColumn("upto", F.col("offset") + F.sum("cnt").over(wl))
     cols = []
     for p in percents:
         rank = F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(p) / F.lit(100)))
         hit = (F.col("upto") >= rank) & (F.col("upto") - F.col("cnt") < rank)
         cols.append(F.max(F.when(hit, F.col(value))).alias(f"p{_pct_name(p)}"))
-    return cum.groupBy(*group).agg(F.first("n").alias("n"), *cols)
+    return cum.groupBy(*group).agg(F.first("n").alias("n"), F.first("max").alias("max"), *cols)
 
 
 def _pct_name(p: float) -> str:
@@ -69,13 +86,18 @@ def _pct_name(p: float) -> str:
 
 
 def speed_percentiles(enriched: DataFrame) -> DataFrame:
-    """Exact p50, p90, p99 and max of speed and CO2 per fleet and measure."""
+    """Exact p50, p90, p99 and max of speed and CO2 per fleet and measure.
+
+    Every fleet with enriched trips gets a row per measure; ``n`` is 0 and the
+    rest NULL when a measure has no finite values.
+    """
+    spark = enriched.sparkSession
     vals = measures_long(enriched)
     pct = exact_percentiles(vals, ["taxi_type", "measure"], [50, 90, 99])
-    mx = vals.groupBy("taxi_type", "measure").agg(F.max("value").alias("max"))
-    fleets = enriched.select("taxi_type").distinct()
-    grid = fleets.crossJoin(enriched.sparkSession.createDataFrame([(m,) for m in MEASURES], "measure string"))
-    out = grid.join(pct, ["taxi_type", "measure"], "left").join(mx, ["taxi_type", "measure"], "left")
+    measures = spark.createDataFrame([(m,) for m in MEASURES], "measure string")
+    fleets = enriched.groupBy("taxi_type").agg(F.count(F.lit(1)).alias("_n")).select("taxi_type")
+    grid = fleets.crossJoin(F.broadcast(measures))
+    out = grid.join(pct, ["taxi_type", "measure"], "left")
     return out.select(
         "taxi_type", "measure", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "p50", "p90", "p99", "max"
     )
