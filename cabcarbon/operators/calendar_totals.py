@@ -189,7 +189,7 @@ _GRAIN_WORDS = {"hour": "hour", "weekday": "day", "week": "week", "month": "mont
 def _label(finding: Column, fleet: Column, grain: Column, shown: Column, kgs: Column) -> Column:
     direction = F.when(finding.startswith("heaviest"), F.lit("heavy")).otherwise(F.lit("light"))
     word = F.coalesce(*[F.when(grain == g, F.lit(w)) for g, w in _GRAIN_WORDS.items()])
-    amount = F.format_string("%.6f kg CO2", kgs)
+    amount = F.concat(kgs.try_cast("decimal(38,6)").cast("string"), F.lit(" kg CO2"))
     extreme = F.format_string("Most carbon %s %s for %s taxi: %s (%s)", direction, word, fleet, shown, amount)
     largest = F.format_string("Largest carbon producing trip for %s taxi: %s", fleet, amount)
     return F.when(finding == "largest_trip", largest).otherwise(extreme)
@@ -205,25 +205,31 @@ def emissions_report(enriched: DataFrame, fleets: Sequence[str] = DEFAULT_FLEETS
     """
     spark = enriched.sparkSession
     g = grain_totals(enriched).withColumn("total", F.col("total_dec").cast("double"))
-    per_grain = extremes(g, "bucket", "total", group=("taxi_type", "grain"))
-    largest = g.groupBy("taxi_type").agg(F.max("max_kgs").alias("kgs"))
-    ranked = per_grain.select(
-        "taxi_type",
-        "grain",
-        F.explode(
-            F.array(
-                F.struct(F.concat(F.lit("heaviest_"), F.col("grain")).alias("finding"),
-                         F.col("heaviest_bucket").alias("bucket"), F.col("heaviest_value").alias("kgs")),
-                F.struct(F.concat(F.lit("lightest_"), F.col("grain")).alias("finding"),
-                         F.col("lightest_bucket").alias("bucket"), F.col("lightest_value").alias("kgs")),
-            )
-        ).alias("f"),
-    ).select("taxi_type", "grain", "f.finding", "f.bucket", "f.kgs")
-    largest_rows = largest.select(
-        "taxi_type", F.lit(None).cast("string").alias("grain"), F.lit("largest_trip").alias("finding"),
-        F.lit(None).cast("long").alias("bucket"), "kgs",
-    )
-    rows = ranked.unionByName(largest_rows)
+    hb, hv = heaviest("bucket", "total")
+    lb, lv = lightest("bucket", "total")
+    per_grain = g.groupBy("taxi_type", "grain").agg(
+        hb.alias("hb"), hv.alias("hv"), lb.alias("lb"), lv.alias("lv"), F.max("max_kgs").alias("largest")
+    )
+    # Every finding comes out of this one chain: each (fleet, grain) row yields
+    # its heaviest and lightest bucket, and the hour row also the largest trip.
+    finding = F.explode(
+        F.array(
+            F.struct(F.concat(F.lit("heaviest_"), F.col("grain")).alias("finding"), F.col("grain").alias("grain"),
+                     F.col("hb").alias("bucket"), F.col("hv").alias("kgs")),
+            F.struct(F.concat(F.lit("lightest_"), F.col("grain")).alias("finding"), F.col("grain").alias("grain"),
+                     F.col("lb").alias("bucket"), F.col("lv").alias("kgs")),
+            F.when(
+                F.col("grain") == "hour",
+                F.struct(F.lit("largest_trip").alias("finding"), F.lit(None).cast("string").alias("grain"),
+                         F.lit(None).cast("long").alias("bucket"), F.col("largest").alias("kgs")),
+            ),
+        )
+    ).alias("f")
+    rows = (
+        per_grain.select("taxi_type", finding)
+        .filter(F.col("f").isNotNull())
+        .select("taxi_type", "f.finding", "f.grain", "f.bucket", "f.kgs")
+    )
     name = (
         F.when(F.col("grain") == "weekday", day_name("bucket"))
         .when(F.col("grain") == "month", month_name("bucket"))
@@ -238,7 +244,8 @@ def emissions_report(enriched: DataFrame, fleets: Sequence[str] = DEFAULT_FLEETS
         _label(F.col("finding"), F.col("taxi_type"), F.col("grain"), shown, F.col("kgs")).alias("label"),
     )
     listed = spark.createDataFrame([(f.lower(),) for f in fleets], "taxi_type string")
-    out = listed.join(rows, "taxi_type", "left")
+    # At most nine findings per fleet: the report rows are the broadcast side.
+    out = listed.join(F.broadcast(rows), "taxi_type", "left")
     return out.select(
         "taxi_type",
         F.coalesce(F.col("finding"), F.lit("no_data")).alias("finding"),

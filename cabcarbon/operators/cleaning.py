@@ -118,7 +118,8 @@ def count_duplicates(trips: DataFrame, fleets: Sequence[str] = DEFAULT_FLEETS) -
 def _per_fleet(trips: DataFrame, counts: DataFrame, fleets: Sequence[str], value_columns: Sequence[str]) -> DataFrame:
     spark = trips.sparkSession
     names = spark.createDataFrame([(f.lower(),) for f in fleets], "taxi_type string")
-    out = names.join(counts, "taxi_type", "left")
+    # One count row per fleet: the counts are the broadcast side.
+    out = names.join(F.broadcast(counts), "taxi_type", "left")
     return out.select(
         "taxi_type", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in value_columns]
     )

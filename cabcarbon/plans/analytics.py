@@ -167,6 +167,42 @@ def emissions_report(
     return ct.emissions_report(inputs.enriched(spark, data_dir, fleets, years), fleets)
 
 
+EMISSIONS_REPORT_SQL = INPUTS_2024_SQL + f"""
+, g AS (
+  SELECT taxi_type, 'hour' AS grain, hour_of_day AS bucket, trip_co2_kgs FROM enriched
+  UNION ALL SELECT taxi_type, 'weekday', day_of_week, trip_co2_kgs FROM enriched
+  UNION ALL SELECT taxi_type, 'week', week_of_year, trip_co2_kgs FROM enriched
+  UNION ALL SELECT taxi_type, 'month', month_of_year, trip_co2_kgs FROM enriched
+),
+t AS (SELECT taxi_type, grain, bucket, {EXACT_CO2_SUM_SQL} AS kgs FROM g GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY taxi_type, grain ORDER BY kgs DESC NULLS LAST, bucket) AS hr,
+            row_number() OVER (PARTITION BY taxi_type, grain ORDER BY kgs ASC NULLS LAST, bucket) AS lr
+  FROM t
+),
+found AS (
+  SELECT taxi_type, 'heaviest_' || grain AS finding, grain, bucket, kgs FROM r WHERE hr = 1
+  UNION ALL SELECT taxi_type, 'lightest_' || grain, grain, bucket, kgs FROM r WHERE lr = 1
+  UNION ALL SELECT taxi_type, 'largest_trip', NULL, NULL, max(trip_co2_kgs) FROM enriched GROUP BY taxi_type
+),
+named AS (
+  SELECT *, CASE grain WHEN 'weekday' THEN {_DAY_NAME_SQL.format(x="bucket")}
+                       WHEN 'month' THEN {_MONTH_NAME_SQL.format(x="bucket")} END AS name,
+         CAST(CAST(kgs AS DECIMAL(38,6)) AS VARCHAR) || ' kg CO2' AS amount
+  FROM found
+),
+f AS (SELECT 'yellow' AS taxi_type UNION ALL SELECT 'green')
+SELECT f.taxi_type, coalesce(n.finding, 'no_data') AS finding, CAST(n.bucket AS BIGINT) AS bucket, n.name,
+       n.kgs AS trip_co2_kgs,
+       CASE WHEN n.finding IS NULL THEN 'No data found for ' || f.taxi_type || ' taxi trips.'
+            WHEN n.finding = 'largest_trip' THEN 'Largest carbon producing trip for ' || f.taxi_type || ' taxi: ' || n.amount
+            ELSE 'Most carbon ' || CASE WHEN n.finding LIKE 'heaviest%' THEN 'heavy' ELSE 'light' END || ' '
+                 || CASE n.grain WHEN 'weekday' THEN 'day' ELSE n.grain END || ' for ' || f.taxi_type || ' taxi: '
+                 || coalesce(n.name, CAST(n.bucket AS VARCHAR)) || ' (' || n.amount || ')' END AS label
+FROM f LEFT JOIN named n USING (taxi_type)
+"""
+
+
 def monthly_co2_series(spark: SparkSession, data_dir: str, years: Years = DEFAULT_YEARS) -> DataFrame:
     """CO2 per fleet and month of year, in fleet and month order."""
     return ct.monthly_co2_series(inputs.enriched(spark, data_dir, years=years))

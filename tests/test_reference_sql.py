@@ -20,6 +20,7 @@ CASES = [
     (an.month_extremes, an.MONTH_EXTREMES_SQL, False),
     (an.extremes_by_average, an.EXTREMES_BY_AVERAGE_SQL, False),
     (an.monthly_co2_series, an.MONTHLY_CO2_SERIES_SQL, True),
+    (an.emissions_report, an.EMISSIONS_REPORT_SQL, False),
     (an.yearly_co2_series, an.YEARLY_CO2_SERIES_SQL, True),
     (an.fleet_month_summary, an.FLEET_MONTH_SUMMARY_SQL, False),
     (an.daily_co2_series, an.DAILY_CO2_SERIES_SQL, False),
@@ -61,7 +62,7 @@ def test_job_matches_reference_sql(spark, sf001, job, sql, ordered):
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "co2_by_hour", "emission_factor_check", "count_duplicates", "violation_counts", "cleaning_funnel",
     "month_extremes", "top_trips_by_month", "late_trip_counts", "co2_by_passenger_count", "speed_percentiles",
-    "raw_row_counts", "cross_file_duplicates", "co2_rollup_fleet_year_month",
+    "raw_row_counts", "cross_file_duplicates", "co2_rollup_fleet_year_month", "emissions_report",
 }]
 
 
