@@ -1,0 +1,47 @@
+"""A fleet folder with a broken file, a file missing a column and drifting types."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from cabcarbon.schema import FLEETS
+from cabcarbon.sources.file_checks import tolerant_raw_trips
+
+
+def _month(path, name, pax, drop=None):
+    n = len(pax)
+    cols = {
+        "vendor_id": pa.array([2] * n, pa.int32()),
+        "tpep_pickup_datetime": pa.array([datetime(2024, 1, 2, 8)] * n, pa.timestamp("us")),
+        "tpep_dropoff_datetime": pa.array([datetime(2024, 1, 2, 8, 20)] * n, pa.timestamp("us")),
+        "passenger_count": pax,
+        "trip_distance": pa.array([2.0] * n, pa.float64()),
+        "source_file": pa.array([name] * n),
+    }
+    if drop:
+        cols.pop(drop)
+    pq.write_table(pa.table(cols), path / name)
+
+
+def test_bad_files_are_reported_and_the_rest_load(spark, tmp_path):
+    folder = tmp_path / "yellow_tripdata"
+    folder.mkdir()
+    _month(folder, "yellow_tripdata_2024-01.parquet", pa.array([1, 2], pa.int64()))
+    _month(folder, "yellow_tripdata_2024-02.parquet", pa.array([1.0, 2.5, 3.0], pa.float64()))
+    _month(folder, "yellow_tripdata_2024-03.parquet", pa.array([1], pa.int64()), drop="trip_distance")
+    # Made-up damaged file: not Parquet at all.
+    (folder / "yellow_tripdata_2024-04.parquet").write_bytes(b"this is not a parquet file")
+    rows, report = tolerant_raw_trips(spark, {"yellow": str(folder)}, [FLEETS["yellow"]])
+    status = {r["file_name"]: r["status"] for r in report.collect()}
+    assert status == {
+        "yellow_tripdata_2024-01.parquet": "ok",
+        "yellow_tripdata_2024-02.parquet": "ok",
+        "yellow_tripdata_2024-03.parquet": "missing_columns",
+        "yellow_tripdata_2024-04.parquet": "unreadable",
+    }
+    got = sorted(r["passenger_count"] for r in rows.collect())
+    assert got == [1, 1, 2, 2, 3]
+    assert dict(rows.dtypes)["passenger_count"] == "int"
