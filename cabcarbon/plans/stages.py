@@ -152,7 +152,7 @@ def clean_trips_without_dedupe(
     fleets: Sequence[str] = DEFAULT_FLEETS,
     years: Iterable[int] = DEFAULT_YEARS,
 ) -> DataFrame:
-    """Rule filters only, as the original cleaning ran: repeated trips stay.
+    """Rule filters only, without deduplication: repeated trips stay.
 
     Returns the plan without storing it; ``clean_trips(..., dedupe=False)``
     stores and audits the same rows.

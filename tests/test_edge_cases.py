@@ -47,7 +47,7 @@ EDGE_ROWS = [
     ("stray year week 53", "green", "2021-01-01 18:00:00", "2021-01-01 18:30:00", 1, 4.0, "kept", 1.4, 8.0, 18, 5, 53, 1),
 ]
 
-# The original two-fleet factors: yellow 380 g/mile, green 350 g/mile.
+# Two-fleet factors for the edge cases: yellow 380 g/mile, green 350 g/mile.
 FACTORS = [
     ("yellow_taxi", "gasoline", 25, 32, 380, 2018, None),
     ("green_taxi", "gasoline", 28, 36, 350, 2019, None),

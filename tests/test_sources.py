@@ -14,7 +14,7 @@ from cabcarbon.sources.tables import read_table, write_table
 
 def test_csv_lookup_reads_with_header_and_types(spark, tmp_path):
     path = tmp_path / "vehicle_emissions.csv"
-    # The original two-fleet lookup layout: six columns, no notes.
+    # A six-column lookup layout without a notes column.
     path.write_text(
         "vehicle_type,fuel_type,mpg_city,mpg_highway,co2_grams_per_mile,vehicle_year_avg\n"
         "yellow_taxi,gasoline,25,32,380,2018\n"
