@@ -7,8 +7,8 @@ confirmed on the full shingle sets.
 
 Groups may be huge, so documents of a bucket aren't all compared with each
 other: equal sets are one from the start, each of the others is first compared
-with the bucket's ends, and only what is still apart afterwards is compared
-across.
+with the most central document that it meets, and only what is still apart
+afterwards is compared across.
 """
 
 from __future__ import annotations
@@ -28,10 +28,8 @@ SIMILAR = 75
 #: Two sets at the least similarity share none of 36 bands of 5 once in 17,000 times.
 BANDS, ROWS = 36, 5
 #: Coordinates kept to weigh candidates, one byte each, and how many must agree:
-#: 4.5 standard deviations below what the least similarity gives.
-SKETCH, AGREE = 64, 32
-#: Passes that compare with the ends of a bucket.
-PASSES = 2
+#: 4.3 standard deviations below what the least similarity gives.
+SKETCH, AGREE = 128, 75
 
 _ODD = np.random.default_rng(11).integers(1, 1 << 63, 1 << 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = (np.arange(BANDS * ROWS, dtype=np.uint32) * np.uint32(0x9E3779B1))[:, None]
@@ -171,26 +169,27 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     facts = stored(classes.select("id", "n", "sketch").join(ids, "id", "left_semi"), "candidate-sketches")
     components = ids.select("id", F.col("id").alias("component"))
     alike = lambda a, b: (100 * F.least(f"{a}n", f"{b}n") >= SIMILAR * F.greatest(f"{a}n", f"{b}n")) & (agreement(F.col(f"{a}sketch"), F.col(f"{b}sketch")) >= AGREE)
-    named = lambda x: facts.select(F.col("id").alias(x), F.col("n").alias(f"{x}_n"), F.col("sketch").alias(f"{x}_sketch"))
-
-    for _ in range(PASSES):
-        placed = members.join(components, "id")
-        ends = placed.groupBy("bucket").agg(*[f(F.struct("component", "id")).alias(x) for f, x in ((F.min, "low"), (F.max, "high"))]).where("low.component < high.component")
-        other = F.explode(F.array("low", "high")).alias("end")
-        pairs = placed.join(ends, "bucket").select("id", "component", other).where("component != end.component").select(F.col("id").alias("a"), F.col("end.id").alias("b")).distinct()
-        pairs = pairs.join(named("a"), "a").join(named("b"), "b").where(alike("a_", "b_"))
-        best = F.max(F.struct(agreement(F.col("a_sketch"), F.col("b_sketch")).alias("agree"), (-F.col("b")).alias("b")))
-        pairs = pairs.groupBy("a").agg(best.alias("best")).select("a", (-F.col("best.b")).alias("b"))
-        components = _merged(components, stored(_confirmed(pairs, sets), "confirmed"))
+
+    # The document that shares its buckets with the most others is the likeliest origin of its copies.
+    crowd = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    known = stored(members.join(crowd, "bucket").groupBy("id").agg(F.sum("crowd").alias("crowd")), "crowds")
+    centres = members.join(known, "id").groupBy("bucket").agg(F.max(F.struct("crowd", "id")).alias("centre"))
+    met = members.join(centres, "bucket").where("id != centre.id").groupBy(F.col("id").alias("a"), F.col("centre.id").alias("b")).agg(F.max("centre.crowd").alias("crowd"))
+    pairs = met.groupBy("a").agg(F.max(F.struct("crowd", "b")).alias("centre")).select("a", F.col("centre.b").alias("b"))
+    components = _merged(components, stored(_confirmed(pairs, sets), "confirmed"))
 
     # What a bucket still holds apart from its largest group is compared with all of the bucket.
-    placed = members.join(components, "id").join(facts, "id")
+    placed = members.join(components, "id")
     main = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    main = stored(main.select("bucket", "main"), "mixed-buckets")
-    placed = stored(placed.join(main, "bucket"), "mixed-members")
-    apart = placed.where("component != main").select("bucket", *[F.col(c).alias(f"b_{c}") for c in ("id", "component", "n", "sketch")])
-    new = (F.col("component") != F.col("b_component")) & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("b_id")))
-    pairs = placed.select("bucket", "main", "component", *[F.col(c).alias(f"a_{c}") for c in ("id", "n", "sketch")], "id").join(apart, "bucket").where(new & alike("a_", "b_"))
+    placed = stored(placed.join(main.select("bucket", "main"), "bucket"), "mixed-members")
+    # Half of each hash is enough to rule pairs out; the rest is confirmed on whole ones.
+    marks = sets.select("id", F.transform("grams", lambda g: F.shiftright(g, 32).cast("int")).alias("marks"))
+    full = placed.join(facts, "id").join(marks, "id")
+    side = lambda df, x: df.select("bucket", *[F.col(c).alias(f"{x}_{c}") for c in ("id", "component", "main", "n", "sketch", "marks")])
+    new = (F.col("a_component") != F.col("b_component")) & ((F.col("a_component") == F.col("a_main")) | (F.col("a_id") < F.col("b_id")))
+    common = F.size(F.array_intersect("a_marks", "b_marks"))
+    close = 100 * common >= SIMILAR * (F.col("a_n") + F.col("b_n") - common)
+    pairs = side(full, "a").join(side(full.where("component != main"), "b"), "bucket").where(new & alike("a_", "b_") & close)
     pairs = stored(pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct(), "rest-pairs")
     components = _merged(components, stored(_confirmed(pairs, sets), "confirmed"))
 
