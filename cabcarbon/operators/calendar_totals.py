@@ -183,15 +183,15 @@ def extremes_by_average(enriched: DataFrame) -> DataFrame:
 
 
 # Words used in report labels for each grain.
-_GRAIN_WORDS = {"hour": "hour", "weekday": "day", "week": "week", "month": "month"}
+_GRAIN_WORDS = {"hour": "hour", "weekday": "weekday", "week": "week", "month": "month"}
 
 
 def _label(finding: Column, fleet: Column, grain: Column, shown: Column, kgs: Column) -> Column:
-    direction = F.when(finding.startswith("heaviest"), F.lit("heavy")).otherwise(F.lit("light"))
+    direction = F.when(finding.startswith("heaviest"), F.lit("highest")).otherwise(F.lit("lowest"))
     word = F.coalesce(*[F.when(grain == g, F.lit(w)) for g, w in _GRAIN_WORDS.items()])
     amount = F.concat(kgs.try_cast("decimal(38,6)").cast("string"), F.lit(" kg CO2"))
-    extreme = F.format_string("Most carbon %s %s for %s taxi: %s (%s)", direction, word, fleet, shown, amount)
-    largest = F.format_string("Largest carbon producing trip for %s taxi: %s", fleet, amount)
+    extreme = F.format_string("%s fleet, %s total of any %s: %s with %s", fleet, direction, word, shown, amount)
+    largest = F.format_string("%s fleet, trip with the highest emissions: %s", fleet, amount)
     return F.when(finding == "largest_trip", largest).otherwise(extreme)
 
 
@@ -252,7 +252,7 @@ def emissions_report(enriched: DataFrame, fleets: Sequence[str] = DEFAULT_FLEETS
         "bucket",
         "name",
         "trip_co2_kgs",
-        F.coalesce(F.col("label"), F.format_string("No data found for %s taxi trips.", F.col("taxi_type"))).alias("label"),
+        F.coalesce(F.col("label"), F.format_string("%s fleet has no enriched trips", F.col("taxi_type"))).alias("label"),
     )
 
 

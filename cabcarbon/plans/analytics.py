@@ -10,16 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.functions import pickup_year
+from cabcarbon.functions import month_of_year, pickup_year
 from cabcarbon.operators import calendar_totals as ct
 from cabcarbon.operators import distribution as dist
 from cabcarbon.operators import series as sr
+from cabcarbon.operators.enrichment import keep_positive_duration
 from cabcarbon.plans import inputs
 from cabcarbon.plans.reference_sql import EXACT_CO2_SUM_SQL, INPUTS_2024_SQL, INPUTS_ALL_YEARS_SQL, inputs_with
 from cabcarbon.schema import DEFAULT_FLEETS, DEFAULT_YEARS
+from cabcarbon.sources.lookup import read_emission_factors
 
 Years = Iterable[int] | None
 
@@ -194,11 +196,10 @@ named AS (
 f AS (SELECT 'yellow' AS taxi_type UNION ALL SELECT 'green')
 SELECT f.taxi_type, coalesce(n.finding, 'no_data') AS finding, CAST(n.bucket AS BIGINT) AS bucket, n.name,
        n.kgs AS trip_co2_kgs,
-       CASE WHEN n.finding IS NULL THEN 'No data found for ' || f.taxi_type || ' taxi trips.'
-            WHEN n.finding = 'largest_trip' THEN 'Largest carbon producing trip for ' || f.taxi_type || ' taxi: ' || n.amount
-            ELSE 'Most carbon ' || CASE WHEN n.finding LIKE 'heaviest%' THEN 'heavy' ELSE 'light' END || ' '
-                 || CASE n.grain WHEN 'weekday' THEN 'day' ELSE n.grain END || ' for ' || f.taxi_type || ' taxi: '
-                 || coalesce(n.name, CAST(n.bucket AS VARCHAR)) || ' (' || n.amount || ')' END AS label
+       CASE WHEN n.finding IS NULL THEN f.taxi_type || ' fleet has no enriched trips'
+            WHEN n.finding = 'largest_trip' THEN f.taxi_type || ' fleet, trip with the highest emissions: ' || n.amount
+            ELSE f.taxi_type || ' fleet, ' || CASE WHEN n.finding LIKE 'heaviest%' THEN 'highest' ELSE 'lowest' END
+                 || ' total of any ' || n.grain || ': ' || coalesce(n.name, CAST(n.bucket AS VARCHAR)) || ' with ' || n.amount END AS label
 FROM f LEFT JOIN named n USING (taxi_type)
 """
 
@@ -705,3 +706,42 @@ def sampled_monthly_co2_estimate(
         (F.col("sampled_trips") / F.lit(fraction)).alias("est_trip_count"),
         (F.col("kgs") / F.lit(fraction)).alias("est_co2_kgs"),
     )
+
+
+def co2_per_passenger_mile(spark: SparkSession, data_dir: str, fleets: Sequence[str] = DEFAULT_FLEETS) -> DataFrame:
+    """CO2 per passenger-mile per fleet and month, over trips with recorded passengers."""
+    trips = inputs.enriched(spark, data_dir, fleets, None).filter((F.col("passenger_count") > 0) & F.col("trip_co2_kgs").isNotNull())
+    return (
+        trips.groupBy("taxi_type", pickup_year().alias("pickup_year"), "month_of_year")
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.sum(F.col("passenger_count") * F.col("trip_distance")).alias("passenger_miles"),
+            F.sum(ct.exact_kgs()).cast("double").alias("trip_co2_kgs"),
+        )
+        .withColumn("co2_kgs_per_passenger_mile", F.try_divide("trip_co2_kgs", "passenger_miles"))
+    )
+
+
+def factor_sensitivity(spark: SparkSession, data_dir: str, fleets: Sequence[str] = DEFAULT_FLEETS) -> DataFrame:
+    """Monthly CO2 of each fleet under every factor of its vehicle class.
+
+    The class is the fuel type of the fleet's own lookup rows. Trips are first
+    added up by month; only those few rows meet the candidate factors.
+    """
+    lookup = read_emission_factors(spark, data_dir).select("vehicle_type", "fuel_type", F.col("co2_grams_per_mile").cast("long").alias("co2_grams_per_mile"))
+    fleet = F.regexp_extract("vehicle_type", "^(.*)_taxi$", 1)
+    own = lookup.filter(F.col("vehicle_type").isin([f"{f.lower()}_taxi" for f in fleets])).withColumn("taxi_type", fleet)
+    fuels = own.select("taxi_type", "fuel_type").distinct()
+    factors = own.select("taxi_type", "vehicle_type", "co2_grams_per_mile").union(
+        lookup.join(fuels, "fuel_type").select("taxi_type", "vehicle_type", "co2_grams_per_mile")
+    ).filter(F.col("co2_grams_per_mile").isNotNull()).distinct()
+    trips = keep_positive_duration(inputs.cleaned(spark, data_dir, fleets, None))
+    months = trips.groupBy("taxi_type", pickup_year().alias("pickup_year"), month_of_year().alias("month_of_year")).agg(
+        F.sum(F.col("trip_distance").try_cast("decimal(28,6)")).cast("double").alias("miles")
+    )
+    each = Window.partitionBy("taxi_type", "pickup_year", "month_of_year")
+    kgs = F.col("miles") * F.col("co2_grams_per_mile") / 1000
+    return months.join(factors, "taxi_type").withColumn("trip_co2_kgs", kgs).select(
+        "taxi_type", "pickup_year", "month_of_year", "vehicle_type", "co2_grams_per_mile", "trip_co2_kgs",
+        F.min("trip_co2_kgs").over(each).alias("lowest_kgs"), F.max("trip_co2_kgs").over(each).alias("highest_kgs"),
+    )

@@ -13,11 +13,13 @@ also takes ``output_dir`` explicitly.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cabcarbon.functions import file_month, file_year
 from cabcarbon.operators import calendar_totals as ct
@@ -26,10 +28,10 @@ from cabcarbon.operators.enrichment import enrich_trips as _enrich
 from cabcarbon.operators.enrichment import factor_multiplicity, require_valid_factors
 from cabcarbon.plans import inputs
 from cabcarbon.plans.quality import file_report, row_counts
-from cabcarbon.schema import DEFAULT_FLEETS, DEFAULT_YEARS, ENRICHED_TRIP_COLUMNS, LOOKUP_COLUMNS, RAW_TRIP_COLUMNS
+from cabcarbon.schema import DEFAULT_FLEETS, DEFAULT_YEARS, ENRICHED_TRIP_COLUMNS, ENRICHED_TRIP_SCHEMA, LOOKUP_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
 from cabcarbon.session import job_dir
 from cabcarbon.sources.lookup import read_emission_factors
-from cabcarbon.sources.tables import read_table, replace_partitions, write_table
+from cabcarbon.sources.tables import check_output_apart, existing_columns, read_table, replace_partitions, source_tag, write_table
 from cabcarbon.schema import FLEETS
 from cabcarbon.sources.trip_files import empty_raw_trips, expected_files, table_path
 
@@ -69,7 +71,7 @@ def load_raw(
     years = list(years)
     raw = inputs.raw(spark, data_dir, fleets, years)
     write_table(raw, out.raw_trips, partition_by=["taxi_type"], inputs=_source_paths(data_dir, fleets))
-    stored = read_table(spark, out.raw_trips, RAW_TRIP_COLUMNS)
+    stored = read_table(spark, out.raw_trips, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA)
     lookup = read_emission_factors(spark, data_dir)
     write_table(row_counts(stored, lookup, fleets).coalesce(1), out.raw_row_counts)
     write_table(file_report(stored, fleets, years).coalesce(1), out.ingest_file_report)
@@ -122,7 +124,7 @@ def clean_stage(
     """
     cleaned = cl.clean_trips(raw, dedupe=dedupe)
     write_table(cleaned, out.cleaned_trips, partition_by=["taxi_type"], inputs=input_locations)
-    stored = read_table(spark, out.cleaned_trips, RAW_TRIP_COLUMNS)
+    stored = read_table(spark, out.cleaned_trips, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA)
     audit = cl.violation_counts(stored, fleets)
     write_table(audit.coalesce(1), out.cleaning_audit)
     bad = [r.asDict() for r in read_table(spark, out.cleaning_audit).collect() if any(r[c] for c in r.asDict() if c != "taxi_type")]
@@ -181,7 +183,7 @@ def enrich_stage(
         require_valid_factors(lookup, fleets)
     enriched = _enrich(cleaned, lookup, fleets)
     write_table(enriched, out.enriched_trips, partition_by=["taxi_type"], inputs=input_locations)
-    return read_table(spark, out.enriched_trips, ENRICHED_TRIP_COLUMNS)
+    return read_table(spark, out.enriched_trips, ENRICHED_TRIP_COLUMNS, ENRICHED_TRIP_SCHEMA)
 
 
 def enrich_trips(
@@ -221,7 +223,7 @@ def rejected_trips_by_rule(
     )
     rejected = cl.rejected_trips(stored, has_factor)
     write_table(rejected, out.quarantine, partition_by=["taxi_type"], inputs=[out.raw_trips])
-    return read_table(spark, out.quarantine, [*RAW_TRIP_COLUMNS, "reason"])
+    return read_table(spark, out.quarantine, [*RAW_TRIP_COLUMNS, "reason"], StructType([*RAW_TRIP_SCHEMA, StructField("reason", StringType())]))
 
 
 # --- End to end -------------------------------------------------------------------
@@ -273,9 +275,10 @@ def resumable_load(
     each batch replaces exactly its files' partitions (dynamic partition
     overwrite), so a batch that ran half way and is run again leaves no
     partial or doubled file. After a batch commits, its files are appended to
-    a ledger; a restart loads only files not in the ledger. A file whose rows
+    a ledger; a restart loads only files not in the ledger. A file without rows
+    stays out of it, so that it is loaded once it arrives. A file whose rows
     were committed but whose ledger entry was lost is loaded again and
-    replaced, never doubled.
+    replaced, never doubled. Returns the rows of the selected files.
 
     ``stop_after_batches`` ends the load with ``LoadInterrupted`` after that
     many batches, as an operator stopping the job would.
@@ -284,7 +287,7 @@ def resumable_load(
     expected = [(fleet, name) for fleet, _, _, name in expected_files(fleets, years)]
     done = set()
     try:
-        done = {r["source_file"] for r in read_table(spark, out.load_ledger).select("source_file").collect()}
+        done = {r["source_file"] for r in read_table(spark, out.load_ledger, schema="source_file string").collect()}
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
@@ -298,19 +301,14 @@ def resumable_load(
         rows = inputs.raw(spark, data_dir, batch_fleets, years).filter(F.col("source_file").isin(names))
         rows = rows.withColumn("file_key", F.col("source_file"))
         replace_partitions(rows, out.resumable_raw_trips, ["taxi_type", "file_key"], inputs=_source_paths(data_dir, fleets))
-        ledger = spark.createDataFrame([(name,) for name in names], "source_file string")
-        write_table(ledger, out.load_ledger, mode="append")
-    if _exists(spark, out.resumable_raw_trips):
-        return read_table(spark, out.resumable_raw_trips, RAW_TRIP_COLUMNS)
+        committed = read_table(spark, out.resumable_raw_trips, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA)
+        write_table(committed.select("source_file").filter(F.col("source_file").isin(names)).distinct(), out.load_ledger, mode="append")
+    if existing_columns(spark, out.resumable_raw_trips):
+        stored = read_table(spark, out.resumable_raw_trips, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA)
+        return stored.filter(F.col("source_file").isin([name for _, name in expected]))
     return empty_raw_trips(spark)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from cabcarbon.sources.tables import existing_columns
-
-    return bool(existing_columns(spark, path))
-
-
 def loaded_file_counts(stored: DataFrame) -> DataFrame:
     """Rows per loaded monthly file, with the fleet and the file's year and month."""
     return stored.groupBy("source_file", "taxi_type").agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -326,7 +324,7 @@ def resume_load_after_stop(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run (or resume) the batched raw load to completion and report rows per file."""
-    out = StageLocations(job_dir(spark, "resume_load_after_stop", output_dir))
+    out = StageLocations(os.path.join(job_dir(spark, "resume_load_after_stop", output_dir), source_tag(data_dir)))
     stored = resumable_load(spark, data_dir, out, fleets, years)
     return loaded_file_counts(stored)
 
@@ -351,6 +349,27 @@ def enrich_files(
     return enriched.withColumn("file_month", F.format_string("%04d-%02d", file_year(), file_month()))
 
 
+#: Which version of the enriched rows holds each fleet-month; readers follow the latest manifest.
+MANIFEST_SCHEMA = "taxi_type string, file_month string, version string, manifest int"
+
+
+def latest_manifest(spark: SparkSession, table: str) -> DataFrame:
+    """The fleet-months of the enriched table and the version that holds each."""
+    path = f"{table}/manifests"
+    if not existing_columns(spark, path):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    every = read_table(spark, path, schema=MANIFEST_SCHEMA)
+    return every.filter(F.col("manifest") == every.agg(F.max("manifest")).first()[0])
+
+
+def read_enriched_months(spark: SparkSession, table: str) -> DataFrame:
+    """The whole enriched table as the latest manifest has it."""
+    manifest = latest_manifest(spark, table)
+    schema = StructType([*ENRICHED_TRIP_SCHEMA, StructField("file_month", StringType()), StructField("version", StringType())])
+    rows = read_table(spark, f"{table}/versions", schema=schema)
+    return rows.join(manifest, ["taxi_type", "file_month", "version"], "left_semi").select(*ENRICHED_TRIP_COLUMNS)
+
+
 def upsert_enriched_months(
     spark: SparkSession,
     data_dir: str,
@@ -360,16 +379,25 @@ def upsert_enriched_months(
 ) -> DataFrame:
     """Re-enrich re-delivered fleet-months and replace just those in the stored table.
 
-    The enriched table is partitioned by fleet and file month. Each listed
-    fleet-month's partition is replaced by the enrichment of that one file
-    (dynamic partition overwrite: staged, then swapped in at commit, so other
-    months are untouched and a failed run changes nothing). Upserting the same
-    month twice gives the same table. ``months=None`` upserts every month of
-    the default year for both fleets. Returns the whole table.
+    Each run writes its fleet-months as a new version and then, in one small
+    file, a manifest that points the listed months to it. Until that file is
+    there readers see the old months, afterwards the new ones, and a failed run
+    changes nothing. A month without surviving trips becomes empty. Upserting
+    the same month twice gives the same table. ``months=None`` upserts every
+    month of the default year for both fleets. Returns the whole table.
     """
     if months is None:
         months = [(f, y, m) for f, y, m, _ in expected_files(DEFAULT_FLEETS, DEFAULT_YEARS)]
     path = table or os.path.join(job_dir(spark, "upsert_enriched_months", output_dir), "enriched_by_file_month")
-    rows = enrich_files(spark, data_dir, months)
-    replace_partitions(rows, path, ["taxi_type", "file_month"], inputs=_source_paths(data_dir, DEFAULT_FLEETS))
-    return read_table(spark, path, ENRICHED_TRIP_COLUMNS)
+    check_output_apart(path, _source_paths(data_dir, DEFAULT_FLEETS))
+    version = uuid.uuid4().hex
+    rows = enrich_files(spark, data_dir, months).withColumn("version", F.lit(version))
+    rows = rows.repartition("taxi_type", "file_month", F.pmod(F.hash("pickup_ts"), F.lit(8)))
+    rows.write.mode("append").partitionBy("version", "taxi_type", "file_month").parquet(f"{path}/versions")
+
+    before = latest_manifest(spark, path)
+    number = (before.agg(F.max("manifest")).first()[0] or 0) + 1
+    listed = spark.createDataFrame([(f, f"{y:04d}-{m:02d}", version) for f, y, m in months], "taxi_type string, file_month string, version string")
+    kept = before.join(listed, ["taxi_type", "file_month"], "left_anti").select("taxi_type", "file_month", "version")
+    kept.union(listed).coalesce(1).write.parquet(f"{path}/manifests/manifest={number}")
+    return read_enriched_months(spark, path)

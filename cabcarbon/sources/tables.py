@@ -12,12 +12,14 @@ partitions it touches. Two guards protect data the library does not own:
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class UnsafeWriteError(RuntimeError):
@@ -99,7 +101,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], in
     )
 
 
-def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a stored table, optionally in a given column order."""
-    df = spark.read.parquet(path)
+def source_tag(data_dir: str) -> str:
+    """A short name for a source, so that jobs over different sources keep apart."""
+    return hashlib.sha1(normalize_location(data_dir).encode()).hexdigest()[:12]
+
+
+def read_table(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, schema: StructType | str | None = None
+) -> DataFrame:
+    """Read a stored table, optionally in a given column order.
+
+    With ``schema`` a table without any rows can be read as well: it has no
+    file to take the columns from.
+    """
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return df.select(*columns) if columns else df

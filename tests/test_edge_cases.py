@@ -139,7 +139,7 @@ def test_report_marks_fleet_without_trips(spark):
     only_yellow = [r for r in EDGE_ROWS if r[1] == "yellow"]
     enriched = enrich_trips(cl.clean_trips(raw_df(spark, only_yellow)), lookup_df(spark))
     rows = ct.emissions_report(enriched).filter(F.col("taxi_type") == "green").collect()
-    assert len(rows) == 1 and rows[0]["finding"] == "no_data" and "No data" in rows[0]["label"]
+    assert len(rows) == 1 and rows[0]["finding"] == "no_data" and "no enriched trips" in rows[0]["label"]
 
 
 def test_repeated_factor_repeats_trips_and_missing_factor_empties_fleet(spark):
