@@ -24,12 +24,15 @@ CONSTANT, DOCUMENTS = 0.6, 3
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with at least one word: its place, leaf and words, where
+    """Every line with at least one word: its place, leaf and content, where
     words with a digit count as variable from the start."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.filter(F.split("content", r"\s+"), lambda w: w != "")
-    lines = lines.select("doc_id", "text_key", "line", F.transform(words, lambda w: F.when(w.rlike("[0-9]"), F.lit("*")).otherwise(w)).alias("words")).where(F.size("words") > 0)
-    return lines.select("doc_id", "text_key", "line", F.size("words").alias("size"), F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("leaf"), F.xxhash64("words").alias("template"), "words")
+    # Only rare white space needs the slower replacement; then single spaces part all words.
+    text = F.when(F.col("text").rlike(r"[\t\r\f\x0B]|  "), F.regexp_replace("text", r"[ \t\r\f\x0B]+", " ")).otherwise(F.col("text"))
+    text = F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"[^ \n0-9]*[0-9][^ \n]*", "*")).otherwise(text)
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
+    lines = lines.withColumn("content", F.trim("content")).where("content != ''")
+    size = F.char_length("content") - F.char_length(F.replace(F.col("content"), F.lit(" "), F.lit(""))) + 1
+    return lines.select("doc_id", "text_key", "line", size.alias("size"), F.xxhash64(size, F.substring_index("content", " ", DEPTH)).alias("leaf"), F.xxhash64("content").alias("template"), "content")
 
 
 def _recurring(lines: DataFrame, documents: int) -> DataFrame:
@@ -55,13 +58,13 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     lines always stay.
     """
     every = _lines(docs)
-    lines = stored(every.drop("words"), "lines")
+    lines = stored(every.drop("content"), "lines")
     exact = stored(_recurring(lines, 2), "recurring-lines")
 
     rest = lines.join(exact, "template", "left_anti")
     leaves = rest.groupBy("leaf").agg(F.approx_count_distinct("doc_id").alias("documents")).where(F.col("documents") >= DOCUMENTS)
     leaves = stored(leaves, "leaves")
-    some = stored(every.join(leaves, "leaf").join(exact, "template", "left_anti"), "leaf-lines")
+    some = stored(every.join(leaves, "leaf").join(exact, "template", "left_anti").withColumn("words", F.split("content", " ")).drop("content"), "leaf-lines")
     words = some.select("leaf", "documents", "doc_id", F.posexplode("words").alias("place", "word")).where("word != '*'")
     fixed = words.groupBy("leaf", "place", "word").agg(F.count("*").alias("n"), F.first("documents").alias("documents")).where((F.col("n") >= 2) & (F.col("n") >= FIXED * F.col("documents")))
     fixed = fixed.groupBy("leaf").agg(F.collect_set(F.struct("place", "word")).alias("fixed"))
