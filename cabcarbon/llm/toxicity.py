@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,7 @@ CALM = 0.05
 #: Labelled documents of each class that the lexicon is learned from at most.
 SAMPLE = 6000
 #: Entries of the lexicon at most, strongest evidence first.
-LEXICON = 5000
+LEXICON = 1000
 #: Least likelihood ratio (G) and log-odds of an entry.
 LEAST_G, LEAST_ODDS = 20.0, 2.5
 #: Letters of a word beginning at least.
@@ -115,19 +116,25 @@ class Grammar:
     #: Of 1, log(1 + evidence) and log(1 + words).
     scale: tuple[float, float, float] = (-3.0, 3.0, -0.5)
 
-    def trigger(self) -> re.Pattern:
-        return re.compile(r"(?<![^\W\d_])(?:" + "|".join(sorted({re.escape(e.rstrip("$")) for e in self.insults} | THREATS)) + ")")
+    def finder(self) -> ahocorasick.Automaton:
+        """Finds any stem of the grammar in one pass over a text."""
+        found = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for stem in {e.rstrip("$") for e in self.insults} | THREATS:
+            found.add_word(stem)
+        found.make_automaton()
+        return found
 
-    def evidence(self, text: str, trigger: re.Pattern) -> float:
+    def evidence(self, text: str, finder: ahocorasick.Automaton) -> float:
         text = text.lower().replace("'", "")
         total: dict[str, float] = {}
-        if trigger.search(text):
-            for clause in CLAUSE.split(text):
-                if trigger.search(clause):
-                    for word, weight in clause_matches(LETTERS.findall(clause), self.insults).items():
-                        total[word] = max(total.get(word, 0.0), weight)
+        hit = lambda t: next(finder.iter(t), None) is not None
+        if hit(text):
+            for clause in filter(hit, CLAUSE.split(text)):
+                for word, weight in clause_matches(LETTERS.findall(clause), self.insults).items():
+                    total[word] = max(total.get(word, 0.0), weight)
         return sum(total.values())
 
+
 def fitted_scale(evidence: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
     """Logistic regression over texts with evidence, drawn towards the default where those are few."""
     start = np.array(Grammar.scale)
@@ -145,9 +152,9 @@ def with_evidence(docs: DataFrame, grammar: Grammar) -> DataFrame:
 
     @F.pandas_udf("double")
     def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        trigger = grammar.trigger()
+        finder = grammar.finder()
         for texts in batches:
-            yield pd.Series([grammar.evidence(t or "", trigger) for t in texts], dtype=float)
+            yield pd.Series([grammar.evidence(t or "", finder) for t in texts], dtype=float)
 
     text = F.coalesce("text", F.lit(""))
     return docs.withColumns({"evidence": evidence("text"), "words": F.char_length(text) - F.char_length(F.replace(text, F.lit(" "))) + 1})

@@ -161,7 +161,7 @@ def test_toxicity_and_language_hold_out(spark, sf001):
 
 def test_grammar_weighs_clauses():
     insults = {"fool$": 4.0}
-    said = lambda text: toxicity.Grammar(insults).evidence(text, toxicity.Grammar(insults).trigger())
+    said = lambda text: toxicity.Grammar(insults).evidence(text, toxicity.Grammar(insults).finder())
     assert said("You fool!") > said("A fool.") > said("He said: a b. She wrote a fool.") > said("Not a fool.") > said("A foolish plan.") == 0
     assert said("I will hurt you") > 0 == said("It may hurt.")
 
