@@ -57,7 +57,8 @@ def benchmark_spans(benchmark: DataFrame) -> tuple[DataFrame, list[int]]:
     none = items.sparkSession.createDataFrame([], "a long, b long, fingerprint long, item_ids array<string>")
     parts = [none]
     for n in lengths:
-        own = with_fingerprints(items.where(F.col("length") == n), [n]).select("item_id", "words", F.posexplode(f"minima_{n}").alias("i", "fingerprint"))
+        own = stored(with_fingerprints(items.where(F.col("length") == n), [n]).select("item_id", "words", f"minima_{n}"), "benchmark-minima")
+        own = own.select("item_id", "words", F.posexplode(f"minima_{n}").alias("i", "fingerprint"))
         a, b = span_keys(n, F.col("i"))
         parts.append(own.select(a.alias("a"), b.alias("b"), "fingerprint", F.col("item_id").cast("string").alias("item_id"))
                      .groupBy("a", "b").agg(F.first("fingerprint").alias("fingerprint"), F.collect_set("item_id").alias("item_ids")))
