@@ -87,10 +87,13 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Model:
     their id. Rows with null text or lang are left out.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    top = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    # A hash first thins out large languages to little more than the sample, so that none fills a task.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    some = known.select("doc_id", "lang").join(F.broadcast(top), "lang").where(draw * F.col("count") < 1.5 * sample)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    some = known.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample)
-    top = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
-    some = some.join(F.broadcast(top), "lang").select(F.col("doc_id").alias("picked"), F.col("lang").alias("of"))
+    some = some.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample)
+    some = some.select(F.col("doc_id").alias("picked"), F.col("lang").alias("of"))
     rows = known.join(F.broadcast(some), (F.col("doc_id") == F.col("picked")) & (F.col("lang") == F.col("of"))).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
