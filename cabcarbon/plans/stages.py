@@ -48,7 +48,7 @@ class StageLocations:
         return os.path.join(self.root, name)
 
 
-def _source_paths(data_dir: str, fleets: Sequence[str]) -> list[str]:
+def source_paths(data_dir: str, fleets: Sequence[str]) -> list[str]:
     return [table_path(data_dir, FLEETS[f.lower()].table) for f in fleets]
 
 
@@ -70,7 +70,7 @@ def load_raw(
     """
     years = list(years)
     raw = inputs.raw(spark, data_dir, fleets, years)
-    write_table(raw, out.raw_trips, partition_by=["taxi_type"], inputs=_source_paths(data_dir, fleets))
+    write_table(raw, out.raw_trips, partition_by=["taxi_type"], inputs=source_paths(data_dir, fleets))
     stored = read_table(spark, out.raw_trips, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA)
     lookup = read_emission_factors(spark, data_dir)
     write_table(row_counts(stored, lookup, fleets).coalesce(1), out.raw_row_counts)
@@ -145,7 +145,7 @@ def clean_trips(
     name = "clean_trips" if dedupe else "clean_trips_without_dedupe"
     out = StageLocations(job_dir(spark, name, output_dir))
     raw = inputs.raw(spark, data_dir, fleets, years)
-    return clean_stage(spark, raw, _source_paths(data_dir, fleets), out, fleets, dedupe)
+    return clean_stage(spark, raw, source_paths(data_dir, fleets), out, fleets, dedupe)
 
 
 def clean_trips_without_dedupe(
@@ -198,7 +198,7 @@ def enrich_trips(
     out = StageLocations(job_dir(spark, "enrich_trips", output_dir))
     cleaned = inputs.cleaned(spark, data_dir, fleets, years)
     lookup = read_emission_factors(spark, data_dir)
-    return enrich_stage(spark, cleaned, _source_paths(data_dir, fleets), lookup, out, fleets, strict_factors)
+    return enrich_stage(spark, cleaned, source_paths(data_dir, fleets), lookup, out, fleets, strict_factors)
 
 
 # --- Quarantine -------------------------------------------------------------------
@@ -300,7 +300,7 @@ def resumable_load(
         batch_fleets = sorted({f for f, _ in batch})
         rows = inputs.raw(spark, data_dir, batch_fleets, years).filter(F.col("source_file").isin(names))
         rows = rows.withColumn("file_key", F.col("source_file"))
-        replace_partitions(rows, out.resumable_raw_trips, ["taxi_type", "file_key"], inputs=_source_paths(data_dir, fleets))
+        replace_partitions(rows, out.resumable_raw_trips, ["taxi_type", "file_key"], inputs=source_paths(data_dir, fleets))
         committed = read_table(spark, out.resumable_raw_trips, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA)
         write_table(committed.select("source_file").filter(F.col("source_file").isin(names)).distinct(), out.load_ledger, mode="append")
     if existing_columns(spark, out.resumable_raw_trips):
@@ -389,7 +389,7 @@ def upsert_enriched_months(
     if months is None:
         months = [(f, y, m) for f, y, m, _ in expected_files(DEFAULT_FLEETS, DEFAULT_YEARS)]
     path = table or os.path.join(job_dir(spark, "upsert_enriched_months", output_dir), "enriched_by_file_month")
-    check_output_apart(path, _source_paths(data_dir, DEFAULT_FLEETS))
+    check_output_apart(path, source_paths(data_dir, DEFAULT_FLEETS))
     version = uuid.uuid4().hex
     rows = enrich_files(spark, data_dir, months).withColumn("version", F.lit(version))
     rows = rows.repartition("taxi_type", "file_month", F.pmod(F.hash("pickup_ts"), F.lit(8)))

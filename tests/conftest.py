@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("yellow_tripdata", "green_tripdata", "vehicle_emissions")
+TABLES = ("yellow_tripdata", "green_tripdata", "vehicle_emissions", "factor_revisions", "taxi_zones")
 
 
 def data_root() -> str:

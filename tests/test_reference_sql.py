@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cabcarbon.plans import analytics as an
+from cabcarbon.plans import factor_history, flows
 from cabcarbon.plans import quality as qa
 from tests.conftest import assert_matches_sql
 
@@ -44,6 +45,9 @@ CASES = [
     (an.co2_by_dropoff_zone, an.CO2_BY_DROPOFF_ZONE_SQL, False),
     (an.speed_percentiles, an.SPEED_PERCENTILES_SQL, False),
     (an.trip_co2_histogram, an.TRIP_CO2_HISTOGRAM_SQL, False),
+    (flows.borough_flow_report, flows.BOROUGH_FLOW_REPORT_SQL, False),
+    (flows.hourly_emission_inventory, flows.HOURLY_EMISSION_INVENTORY_SQL, False),
+    (factor_history.enrich_with_dated_factors, factor_history.ENRICH_WITH_DATED_FACTORS_SQL, False),
     (qa.raw_row_counts, qa.RAW_ROW_COUNTS_SQL, False),
     (qa.violation_counts, qa.VIOLATION_COUNTS_SQL, False),
     (qa.count_duplicates, qa.COUNT_DUPLICATES_SQL, False),
@@ -63,6 +67,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "co2_by_hour", "emission_factor_check", "count_duplicates", "violation_counts", "cleaning_funnel",
     "month_extremes", "top_trips_by_month", "late_trip_counts", "co2_by_passenger_count", "speed_percentiles",
     "raw_row_counts", "cross_file_duplicates", "co2_rollup_fleet_year_month", "emissions_report",
+    "borough_flow_report", "hourly_emission_inventory", "enrich_with_dated_factors",
 }]
 
 
