@@ -69,29 +69,43 @@ def keep_clean(df: DataFrame) -> DataFrame:
     return df.filter(cond)
 
 
-def dedupe_trips(df: DataFrame, extra_key: Sequence[str] = ()) -> DataFrame:
+def _first_monthly_file() -> Column:
+    """The earliest of a fleet's monthly files, found by its month as a number.
+
+    Spark hashes groups whose aggregates are numbers, but sorts all rows where
+    one is a string.
+    """
+    month = F.min(F.replace(F.substring("source_file", -15, 7), F.lit("-"), F.lit("")).cast("int")).cast("string")
+    return F.concat("taxi_type", F.lit("_tripdata_"), F.substring(month, 1, 4), F.lit("-"), F.substring(month, 5, 2), F.lit(".parquet"))
+
+
+def dedupe_trips(df: DataFrame, extra_key: Sequence[str] = (), monthly_files: bool = False) -> DataFrame:
     """One row per group of rows equal on the trip key (NULLs equal).
 
     ``source_file`` is the smallest of the group's files, so the result does
-    not depend on arrival order; other non-key columns come from any row.
+    not depend on arrival order; other non-key columns come from any row. With
+    ``monthly_files`` every ``source_file`` has to be named as the fleets'
+    monthly files are, which saves sorting the trips.
     """
     key = [*TRIP_KEY, *extra_key]
+    file = _first_monthly_file() if monthly_files else F.min("source_file")
     others = [c for c in df.columns if c not in key]
-    aggs = [F.min(c).alias(c) if c == "source_file" else F.first(c).alias(c) for c in others]
+    aggs = [(file if c == "source_file" else F.first(c)).alias(c) for c in others]
     if not aggs:
         return df.dropDuplicates(key)
     return df.groupBy(*key).agg(*aggs).select(*df.columns)
 
 
-def clean_trips(df: DataFrame, dedupe: bool = True, extra_key: Sequence[str] = ()) -> DataFrame:
+def clean_trips(df: DataFrame, dedupe: bool = True, extra_key: Sequence[str] = (), monthly_files: bool = False) -> DataFrame:
     """Apply the cleaning rules and, by default, deduplicate.
 
     ``dedupe=False`` keeps repeated trips, as rule filters alone do.
     ``extra_key`` adds columns that must also agree for rows to be copies.
-    Cleaning its own output changes nothing.
+    ``monthly_files`` is as in ``dedupe_trips``. Cleaning its own output
+    changes nothing.
     """
     kept = keep_clean(df)
-    return dedupe_trips(kept, extra_key) if dedupe else kept
+    return dedupe_trips(kept, extra_key, monthly_files) if dedupe else kept
 
 
 def violation_counts(trips: DataFrame, fleets: Sequence[str] = DEFAULT_FLEETS) -> DataFrame:

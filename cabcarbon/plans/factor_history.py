@@ -72,7 +72,7 @@ def enrich_with_dated_factors(
     had none in force.
     """
     out = StageLocations(job_dir(spark, "enrich_with_dated_factors", output_dir))
-    cleaned = clean_stage(spark, inputs.raw(spark, data_dir, fleets, years), source_paths(data_dir, fleets), out, fleets)
+    cleaned = clean_stage(spark, inputs.raw(spark, data_dir, fleets, years), source_paths(data_dir, fleets), out, fleets, monthly_files=years is not None)
     periods = factor_periods(spark.read.parquet(table_path(data_dir, "factor_revisions")), fleets)
     write_table(enrich_by_date(cleaned, periods), out.enriched_trips, partition_by=["taxi_type"], inputs=[out.cleaned_trips])
     write_table(trips_without_factor(cleaned, periods, fleets).coalesce(1), out.trips_without_factor)

@@ -94,7 +94,6 @@ FROM flows JOIN zones USING (taxi_type, pickup_borough, dropoff_borough) WHERE p
 
 # Shares of a trip can be tiny, so they are summed exactly at more decimals than whole trips.
 SHARE_SUM_TYPE = "decimal(38,15)"
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def hourly_inventory(enriched: DataFrame) -> DataFrame:
@@ -104,7 +103,8 @@ def hourly_inventory(enriched: DataFrame) -> DataFrame:
     trip gives one row for each hour that it spends time in (25 at most after
     cleaning), and these are added up within each task before the shuffle.
     """
-    start, end = duration_seconds(_EPOCH, "pickup_ts"), duration_seconds(_EPOCH, "dropoff_ts")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    start, end = duration_seconds(epoch, "pickup_ts"), duration_seconds(epoch, "dropoff_ts")
     trips = enriched.select("taxi_type", "trip_co2_kgs", start.alias("start"), end.alias("end"))
     last = F.ceil(F.col("end") / 3600) - 1
     parts = trips.withColumn("hour", F.explode(F.sequence(F.floor(F.col("start") / 3600), last)))
@@ -113,7 +113,7 @@ def hourly_inventory(enriched: DataFrame) -> DataFrame:
     totals = parts.groupBy("taxi_type", "hour").agg(
         F.count(F.lit(1)).alias("trips_on_road"), F.sum(share.try_cast(SHARE_SUM_TYPE)).cast("double").alias("trip_co2_kgs")
     )
-    hour_start = _EPOCH + F.make_dt_interval(hours=F.col("hour").cast("int"))
+    hour_start = epoch + F.make_dt_interval(hours=F.col("hour").cast("int"))
     return totals.select("taxi_type", hour_start.alias("hour_start"), "trips_on_road", "trip_co2_kgs")
 
 

@@ -40,7 +40,7 @@ def cleaned(
 ) -> DataFrame:
     """Cleaned trips; ``extra_columns`` also take part in deduplication."""
     r = raw(spark, data_dir, fleets, years, extra_columns)
-    return clean_trips(r, dedupe=dedupe, extra_key=extra_columns)
+    return clean_trips(r, dedupe=dedupe, extra_key=extra_columns, monthly_files=years is not None)
 
 
 def enriched(

@@ -115,6 +115,7 @@ def clean_stage(
     out: StageLocations,
     fleets: Sequence[str] = DEFAULT_FLEETS,
     dedupe: bool = True,
+    monthly_files: bool = True,
 ) -> DataFrame:
     """Clean stored raw trips into their own table and audit what was written.
 
@@ -122,7 +123,7 @@ def clean_stage(
     counts rows still breaking each rule per fleet; it is stored as
     ``cleaning_audit`` and the job fails if any count is not zero.
     """
-    cleaned = cl.clean_trips(raw, dedupe=dedupe)
+    cleaned = cl.clean_trips(raw, dedupe=dedupe, monthly_files=monthly_files)
     write_table(cleaned, out.cleaned_trips, partition_by=["taxi_type"], inputs=input_locations)
     stored = read_table(spark, out.cleaned_trips, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA)
     audit = cl.violation_counts(stored, fleets)

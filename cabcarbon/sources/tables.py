@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -101,6 +103,26 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], in
     )
 
 
+def create_absent_tables(tables: Mapping[str, DataFrame], root: str, inputs: Sequence[str] = ()) -> DataFrame:
+    """Write each of ``tables`` under ``root`` unless a table of its name is there.
+
+    An existing table keeps its rows, whatever they are, even none. A folder
+    without any data file is what a first write leaves when it is stopped, so
+    it counts as absent. Returns ``table_name``, ``action`` (``created`` or
+    ``kept``) and ``row_count`` per table.
+    """
+    reports = []
+    for name, rows in tables.items():
+        path = os.path.join(root, name)
+        kept = bool(existing_columns(rows.sparkSession, path))
+        if not kept:
+            write_table(rows, path, inputs=inputs, mode="append")
+        stored = read_table(rows.sparkSession, path)
+        reports.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit("kept" if kept else "created").alias("action"), "row_count"))
+    return reduce(DataFrame.union, reports)
+
+
 def source_tag(data_dir: str) -> str:
     """A short name for a source, so that jobs over different sources keep apart."""
     return hashlib.sha1(normalize_location(data_dir).encode()).hexdigest()[:12]

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from cabcarbon.plans import analytics
+from cabcarbon.operators.cleaning import dedupe_trips
+from cabcarbon.plans import analytics, inputs
 
 
 def plan_text(df) -> str:
@@ -49,3 +50,15 @@ def test_report_shuffles_trip_rows_once(spark, sf001):
 def test_top_k_is_limited_before_its_shuffle(spark, sf001):
     text = plan_text(analytics.top_trips_by_month(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_deduplication_hashes_trips_instead_of_sorting_them(spark, sf001):
+    for trips in (inputs.cleaned(spark, sf001), inputs.enriched(spark, sf001)):
+        text = plan_text(trips)
+        assert "HashAggregate" in text and "SortAggregate" not in text and "Sort [" not in text
+
+
+def test_the_first_file_of_a_trip_is_the_same_either_way(spark, sf001):
+    raw = inputs.raw(spark, sf001, years=None)
+    by_month, by_name = dedupe_trips(raw, monthly_files=True), dedupe_trips(raw)
+    assert by_month.exceptAll(by_name).isEmpty() and by_month.count() == by_name.count()
