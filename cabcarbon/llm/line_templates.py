@@ -64,7 +64,9 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     rest = lines.join(exact, "template", "left_anti")
     leaves = rest.groupBy("leaf").agg(F.approx_count_distinct("doc_id").alias("documents")).where(F.col("documents") >= DOCUMENTS)
     leaves = stored(leaves, "leaves")
-    some = stored(every.join(leaves, "leaf").join(exact, "template", "left_anti").withColumn("words", F.split("content", " ")).drop("content"), "leaf-lines")
+    # Few lines stand in such leaves. They are stored before anything else is joined, so the content of all others stays where it is.
+    some = stored(every.join(leaves, "leaf"), "leaf-contents")
+    some = stored(some.join(exact, "template", "left_anti").withColumn("words", F.split("content", " ")).drop("content"), "leaf-lines")
     words = some.select("leaf", "documents", "doc_id", F.posexplode("words").alias("place", "word")).where("word != '*'")
     fixed = words.groupBy("leaf", "place", "word").agg(F.count("*").alias("n"), F.first("documents").alias("documents")).where((F.col("n") >= 2) & (F.col("n") >= FIXED * F.col("documents")))
     fixed = fixed.groupBy("leaf").agg(F.collect_set(F.struct("place", "word")).alias("fixed"))
