@@ -27,9 +27,9 @@ SHINGLE = 5
 SIMILAR = 75
 #: Two sets at the least similarity share none of 36 bands of 5 once in 17,000 times.
 BANDS, ROWS = 36, 5
-#: Coordinates kept to weigh candidates, one byte each, and how many must agree:
-#: 4.3 standard deviations below what the least similarity gives.
-SKETCH, AGREE = 128, 75
+#: One bit of every coordinate weighs candidates. So many may differ: 4.3
+#: standard deviations above what the least similarity gives.
+DIFFER = 42
 
 _ODD = np.random.default_rng(11).integers(1, 1 << 63, 1 << 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = (np.arange(BANDS * ROWS, dtype=np.uint32) * np.uint32(0x9E3779B1))[:, None]
@@ -89,9 +89,9 @@ def sketched(docs: DataFrame) -> DataFrame:
                 grams = shingles(text)
                 sig = signature(grams)
                 bands = _mixed((sig.reshape(BANDS, ROWS).astype(np.uint64) * _ODD[:ROWS]).sum(axis=1) + which)
-                bytes_ = ((sig[:SKETCH] * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
+                bits = np.packbits(np.r_[(sig * np.uint32(0x9E3779B1)) >> np.uint32(31), np.zeros(-len(sig) % 64, np.uint32)].astype(np.uint8))
                 same = np.array([grams.sum(), _mixed(grams * _ODD[9]).sum()], np.uint64)
-                out.append((len(grams), *_signed(same), _signed(bands) if len(grams) else [], bytes_.view(np.int64)))
+                out.append((len(grams), *_signed(same), _signed(bands) if len(grams) else [], bits.view(np.int64)))
             yield pd.DataFrame({"doc_id": b["doc_id"], **{c: [o[i] for o in out] for i, c in enumerate(("n", "set_a", "set_b", "bands", "sketch"))}})
 
     return docs.select("doc_id", "text").mapInPandas(read, "doc_id long, n long, set_a long, set_b long, bands array<long>, sketch array<long>")
@@ -105,15 +105,10 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(read, "id long, grams array<long>")
 
 
-def agreement(a: Column, b: Column) -> Column:
-    """How many bytes of two sketches are equal."""
-    out = F.lit(0)
-    for k in range(SKETCH // 8):
-        x = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
-        for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift)).bitwiseAND(F.lit(mask))
-        out = out + 8 - F.bit_count(x)
-    return out
+def difference(a: Column, b: Column) -> Column:
+    """How many bits of two sketches differ."""
+    words = range(-(-BANDS * ROWS // 64))
+    return sum((F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in words), F.lit(0))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -161,14 +156,14 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     rows = stored(sketched(docs), "sketches")
     classes = stored(rows.where("n > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "text-classes")
-    at = classes.select("id", F.explode("bands").alias("bucket"))
+    at = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = at.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
     members = stored(at.join(shared, "bucket"), "bucket-members")
     ids = stored(members.select("id").distinct(), "candidates")
     sets = stored(shingle_sets(docs.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")), "shingle-sets")
-    facts = stored(classes.select("id", "n", "sketch").join(ids, "id", "left_semi"), "candidate-sketches")
+    facts = stored(classes.select("id", "n", "sketch", "bands").join(ids, "id", "left_semi"), "candidate-sketches")
     components = ids.select("id", F.col("id").alias("component"))
-    alike = lambda a, b: (100 * F.least(f"{a}n", f"{b}n") >= SIMILAR * F.greatest(f"{a}n", f"{b}n")) & (agreement(F.col(f"{a}sketch"), F.col(f"{b}sketch")) >= AGREE)
+    alike = lambda a, b: (100 * F.least(f"{a}n", f"{b}n") >= SIMILAR * F.greatest(f"{a}n", f"{b}n")) & (difference(F.col(f"{a}sketch"), F.col(f"{b}sketch")) <= DIFFER)
 
     # The document that shares its buckets with the most others is the likeliest origin of its copies.
     crowd = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
@@ -184,13 +179,15 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     placed = stored(placed.join(main.select("bucket", "main"), "bucket"), "mixed-members")
     # Half of each hash is enough to rule pairs out; the rest is confirmed on whole ones.
     marks = sets.select("id", F.transform("grams", lambda g: F.shiftright(g, 32).cast("int")).alias("marks"))
-    full = placed.join(facts, "id").join(marks, "id")
-    side = lambda df, x: df.select("bucket", *[F.col(c).alias(f"{x}_{c}") for c in ("id", "component", "main", "n", "sketch", "marks")])
+    full = placed.join(facts, "id").join(marks, "id").withColumn("earlier", F.slice("bands", F.lit(1), F.col("band")))
+    side = lambda df, x: df.select("bucket", *[F.col(c).alias(f"{x}_{c}") for c in ("id", "component", "main", "n", "sketch", "marks", "earlier")])
     new = (F.col("a_component") != F.col("b_component")) & ((F.col("a_component") == F.col("a_main")) | (F.col("a_id") < F.col("b_id")))
-    common = F.size(F.array_intersect("a_marks", "b_marks"))
-    close = 100 * common >= SIMILAR * (F.col("a_n") + F.col("b_n") - common)
-    pairs = side(full, "a").join(side(full.where("component != main"), "b"), "bucket").where(new & alike("a_", "b_") & close)
-    pairs = stored(pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct(), "rest-pairs")
+    # Two documents may share many buckets; only the first one compares them.
+    first = ~F.arrays_overlap("a_earlier", "b_earlier")
+    # 100 * common >= SIMILAR * union, written so that the sets are intersected once.
+    close = (100 + SIMILAR) * F.size(F.array_intersect("a_marks", "b_marks")) >= SIMILAR * (F.col("a_n") + F.col("b_n"))
+    pairs = side(full, "a").join(side(full.where("component != main"), "b"), "bucket").where(new & alike("a_", "b_") & first & close)
+    pairs = stored(pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), "rest-pairs")
     components = _merged(components, stored(_confirmed(pairs, sets), "confirmed"))
 
     to = classes.select("set_a", "set_b", F.col("id").alias("first")).join(components.withColumnRenamed("id", "first"), "first", "left").select(
