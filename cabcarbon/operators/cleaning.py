@@ -215,10 +215,10 @@ def cleaning_funnel(raw: DataFrame, factor_multiplicity: DataFrame, fleets: Sequ
     many lookup rows match each fleet, which scales the last step.
     """
     spark = raw.sparkSession
-    raw_counts = raw.groupBy("taxi_type").agg(F.count(F.lit(1)).alias("n"))
-    distinct = dedupe_trips(raw.select(*TRIP_KEY))
+    distinct = raw.groupBy(*TRIP_KEY).agg(F.count(F.lit(1)).alias("copies"))
     first_drop = F.coalesce(rejection_reason(), F.lit("kept"))
     dropped = distinct.groupBy("taxi_type").agg(
+        F.sum("copies").alias("n"),
         F.count(F.lit(1)).alias("distinct_n"),
         *[F.count_if(first_drop == F.lit(r.name)).alias(r.name) for r in CLEANING_RULES],
         F.count_if(first_drop == F.lit("non_positive_duration")).alias("positive_duration"),
@@ -229,7 +229,6 @@ def cleaning_funnel(raw: DataFrame, factor_multiplicity: DataFrame, fleets: Sequ
     )
     per_fleet = (
         steps.select("taxi_type").distinct()
-        .join(raw_counts, "taxi_type", "left")
         .join(dropped, "taxi_type", "left")
         .join(factor_multiplicity, "taxi_type", "left")
         .fillna(0)
