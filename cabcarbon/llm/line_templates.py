@@ -1,8 +1,8 @@
 """Drops lines that recur across documents, whatever their variable fields hold.
 
 Lines run down a tree of fixed depth: by their number of words, then by their
-leading words. In a leaf, a word that hardly any other line has at its place is
-a variable field. The lines that agree in all other words share a template.
+leading words. Lines of a leaf share a template if most of their words are the
+same at the same places. The other places are variable fields.
 """
 
 from __future__ import annotations
@@ -17,29 +17,31 @@ DEPTH = 3
 #: A template recurs if it stands in two documents and its fixed words, counted
 #: in every document, come to this many. So short lines need more documents.
 EVIDENCE = 20
-#: Share of a leaf's documents that must have a word at its place for it to be fixed.
-FIXED = 0.05
 #: Share of fixed words in a template with variable fields, and its documents at least.
 CONSTANT, DOCUMENTS = 0.6, 3
+#: Lengths of the runs of words that bring lines of a leaf together.
+RUNS = (1, 4, 16)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with at least one word: its place, leaf and content, where
-    words with a digit count as variable from the start."""
+    "0" stands for each word with a digit, as these count as variable.
+    """
     # Only rare white space needs the slower replacement; then single spaces part all words.
     text = F.when(F.col("text").rlike(r"[\t\r\f\x0B]|  "), F.regexp_replace("text", r"[ \t\r\f\x0B]+", " ")).otherwise(F.col("text"))
-    text = F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"[^ \n0-9]*[0-9][^ \n]*", "*")).otherwise(text)
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    lines = lines.withColumn("content", F.trim("content")).where("content != ''")
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(text, "\n")).alias("line", "written"))
+    lines = lines.withColumn("written", F.trim("written")).where("written != ''")
+    lines = lines.withColumn("content", F.when(F.col("written").rlike("[0-9]"), F.regexp_replace("written", "[^ 0-9]*[0-9][^ ]*", "0")).otherwise(F.col("written")))
     size = F.char_length("content") - F.char_length(F.replace(F.col("content"), F.lit(" "), F.lit(""))) + 1
-    return lines.select("doc_id", "text_key", "line", size.alias("size"), F.xxhash64(size, F.substring_index("content", " ", DEPTH)).alias("leaf"), F.xxhash64("content").alias("template"), "content")
+    return lines.select("doc_id", "text_key", "line", size.alias("size"),
+                        F.xxhash64(size, F.substring_index("content", " ", DEPTH)).alias("leaf"), F.xxhash64("content").alias("template"), "content")
 
 
 def _recurring(lines: DataFrame, documents: int) -> DataFrame:
     """Templates in enough documents, with the first line that has each."""
     each = lines.groupBy("template", "doc_id").agg(F.max("size").alias("size"), F.min(F.struct("text_key", "line")).alias("at"))
-    found = each.groupBy("template").agg(F.count("*").alias("n"), F.max("size").alias("size"), F.min(F.struct("doc_id", "at")).alias("first"))
-    return found.where((F.col("n") >= documents) & (F.col("n") * F.col("size") >= EVIDENCE)).select("template", "first")
+    found = each.groupBy("template").agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.min(F.struct("doc_id", "at")).alias("first"))
+    return found.where((F.col("n") >= documents) & (F.col("size") >= EVIDENCE)).select("template", "first")
 
 
 def _repeats(lines: DataFrame, recurring: DataFrame) -> DataFrame:
@@ -48,6 +50,24 @@ def _repeats(lines: DataFrame, recurring: DataFrame) -> DataFrame:
     return lines.join(recurring, "template").where(here != F.col("first")).select("doc_id", "text_key", "line")
 
 
+def _alike(kinds: DataFrame) -> DataFrame:
+    """Pairs of contents that share a template: ``template``, the earlier ``centre``
+    and the number of words that are the same in both.
+
+    ``kinds`` has every content of a leaf once. Each one is compared with the
+    first of its leaf and the first that has a run of its words at the same
+    place, so the work grows with the words and not with the pairs in a leaf.
+    """
+    words = F.split("content", " ")
+    runs = [F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(n)), lambda i, n=n: F.xxhash64("leaf", F.lit(n), i, F.slice(words, i + 1, n))) for n in RUNS]
+    runs = kinds.select("template", "at", F.explode(F.concat(F.array("leaf"), *runs)).alias("run"))
+    first = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("at", "template")).alias("first")).where("n > 1")
+    pairs = runs.join(first.select("run", F.col("first.template").alias("centre")), "run").where("template != centre").select("template", "centre").distinct()
+    pairs = pairs.join(kinds.select("template", words.alias("words")), "template").join(kinds.select(F.col("template").alias("centre"), words.alias("others")), "centre")
+    same = F.size(F.filter(F.zip_with("words", "others", lambda a, b: (a == b) & (a != "0")), lambda x: x))
+    return pairs.select("template", "centre", same.alias("size"), F.size("words").alias("words")).where(F.col("size") >= CONSTANT * F.col("words")).drop("words")
+
+
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """Removes lines whose template stands in several documents.
 
@@ -59,20 +79,16 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """
     every = _lines(docs)
     lines = stored(every.drop("content"), "lines")
+    place = ["doc_id", "text_key", "line"]
     exact = stored(_recurring(lines, 2), "recurring-lines")
 
-    rest = lines.join(exact, "template", "left_anti")
-    leaves = rest.groupBy("leaf").agg(F.approx_count_distinct("doc_id").alias("documents")).where(F.col("documents") >= DOCUMENTS)
-    leaves = stored(leaves, "leaves")
-    # Few lines stand in such leaves. They are stored before anything else is joined, so the content of all others stays where it is.
-    some = stored(every.join(leaves, "leaf"), "leaf-contents")
-    some = stored(some.join(exact, "template", "left_anti").withColumn("words", F.split("content", " ")).drop("content"), "leaf-lines")
-    words = some.select("leaf", "documents", "doc_id", F.posexplode("words").alias("place", "word")).where("word != '*'")
-    fixed = words.groupBy("leaf", "place", "word").agg(F.count("*").alias("n"), F.first("documents").alias("documents")).where((F.col("n") >= 2) & (F.col("n") >= FIXED * F.col("documents")))
-    fixed = fixed.groupBy("leaf").agg(F.collect_set(F.struct("place", "word")).alias("fixed"))
-    # A leaf has few fixed words: each needs a share of its documents, so there are 1 / FIXED for a place at most.
-    known = some.join(fixed, "leaf").withColumn("kept", F.array_intersect(F.transform("words", lambda w, i: F.struct(i.alias("place"), w.alias("word"))), "fixed"))
-    general = known.where(F.size("kept") >= CONSTANT * F.col("size")).select("doc_id", "text_key", "line", F.size("kept").alias("size"), F.xxhash64("leaf", "kept").alias("template"))
+    leaves = lines.groupBy("leaf").agg(F.min("template").alias("least"), F.max("template").alias("most")).where("least != most")
+    leaves = stored(leaves.select("leaf"), "leaves")
+    # Few lines stand in leaves with different contents, so the content of all others stays where it is.
+    kinds = every.join(leaves, "leaf").groupBy("leaf", "template").agg(F.min(F.struct(*place)).alias("at"), F.first("content").alias("content"))
+    alike = stored(_alike(stored(kinds, "kinds")), "alike")
+    centres = alike.groupBy("centre").agg(F.max("size").alias("size")).select(F.col("centre").alias("template"), "centre", "size")
+    general = lines.select(*place, "template").join(alike.unionByName(centres), "template").select(*place, F.col("centre").alias("template"), "size")
     general = stored(general, "general-templates")
 
     drop = _repeats(lines, exact).union(_repeats(general, _recurring(general, DOCUMENTS)))

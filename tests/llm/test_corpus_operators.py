@@ -149,6 +149,14 @@ def test_recurring_lines_go_but_for_the_first(make_docs):
         assert got[i].text == "\n".join([prose(i, 30), prose(50 + i, 25), "ok"]) and got[i].n_dropped == 2
 
 
+def test_rare_template_is_found_in_a_large_leaf(make_docs):
+    # Log lines made up for the test; all have the same number of words and leading words.
+    others = {i: "at 10:00 the " + prose(i, 9) for i in range(300)}
+    rare = {1000 + i: f"at 10:00 the backup of {prose(900 + i, 1)} ended without any errors today" for i in range(3)}
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(make_docs(others | rare)).collect()}
+    assert got == others | {1000: rare[1000], 1001: "", 1002: ""}
+
+
 def test_toxicity_and_language_hold_out(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     seen = toxicity.toxic_documents(spark, sf001).where("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("share"))
