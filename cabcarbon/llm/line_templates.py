@@ -26,20 +26,27 @@ RUNS = (1, 4, 16)
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with at least one word: its place, leaf and content, where
     "0" stands for each word with a digit, as these count as variable.
+
+    ``size`` is the number of fixed words, or 0 if they are too few for a
+    template. ``copy`` stands for a line with digits as it is written.
     """
     # Only rare white space needs the slower replacement; then single spaces part all words.
     text = F.when(F.col("text").rlike(r"[\t\r\f\x0B]|  "), F.regexp_replace("text", r"[ \t\r\f\x0B]+", " ")).otherwise(F.col("text"))
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(text, "\n")).alias("line", "written"))
     lines = lines.withColumn("written", F.trim("written")).where("written != ''")
     lines = lines.withColumn("content", F.when(F.col("written").rlike("[0-9]"), F.regexp_replace("written", "[^ 0-9]*[0-9][^ ]*", "0")).otherwise(F.col("written")))
-    size = F.char_length("content") - F.char_length(F.replace(F.col("content"), F.lit(" "), F.lit(""))) + 1
-    return lines.select("doc_id", "text_key", "line", size.alias("size"),
-                        F.xxhash64(size, F.substring_index("content", " ", DEPTH)).alias("leaf"), F.xxhash64("content").alias("template"), "content")
+    count = lambda c: F.char_length("content") - F.char_length(F.replace(F.col("content"), F.lit(c), F.lit("")))
+    lines = lines.withColumns({"words": count(" ") + 1, "variable": count("0")})
+    fixed = F.col("words") - F.col("variable")
+    # Equal figures can stand for different things, so a line needs a letter to be a copy.
+    copy = F.when((F.col("variable") > 0) & F.col("written").rlike(r"\p{L}"), F.struct(F.xxhash64("written").alias("template"), F.col("words").alias("size")))
+    return lines.select("doc_id", "text_key", "line", F.when(fixed >= CONSTANT * F.col("words"), fixed).otherwise(0).alias("size"), copy.alias("copy"),
+                        F.xxhash64("words", F.substring_index("content", " ", DEPTH)).alias("leaf"), F.xxhash64("content").alias("template"), "content")
 
 
 def _recurring(lines: DataFrame, documents: int) -> DataFrame:
     """Templates in enough documents, with the first line that has each."""
-    each = lines.groupBy("template", "doc_id").agg(F.max("size").alias("size"), F.min(F.struct("text_key", "line")).alias("at"))
+    each = lines.where("size > 0").groupBy("template", "doc_id").agg(F.max("size").alias("size"), F.min(F.struct("text_key", "line")).alias("at"))
     found = each.groupBy("template").agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.min(F.struct("doc_id", "at")).alias("first"))
     return found.where((F.col("n") >= documents) & (F.col("size") >= EVIDENCE)).select("template", "first")
 
@@ -75,23 +82,25 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     n_lines, n_dropped and text without the dropped lines. The first line of a
     template, in the document with the smallest doc_id, stays, so a group of
     copies keeps one whole text. Null texts stay null and have no lines; blank
-    lines always stay.
+    lines and lines of figures without a letter always stay.
     """
     every = _lines(docs)
     lines = stored(every.drop("content"), "lines")
     place = ["doc_id", "text_key", "line"]
-    exact = stored(_recurring(lines, 2), "recurring-lines")
+    equal = lines.select(*place, "template", "size").union(lines.where("copy IS NOT NULL").select(*place, "copy.*"))
+    exact = stored(_recurring(equal, 2), "recurring-lines")
 
-    leaves = lines.groupBy("leaf").agg(F.min("template").alias("least"), F.max("template").alias("most")).where("least != most")
+    fixed = F.col("size") > 0
+    leaves = lines.where(fixed).groupBy("leaf").agg(F.min("template").alias("least"), F.max("template").alias("most")).where("least != most")
     leaves = stored(leaves.select("leaf"), "leaves")
     # Few lines stand in leaves with different contents, so the content of all others stays where it is.
-    kinds = every.join(leaves, "leaf").groupBy("leaf", "template").agg(F.min(F.struct(*place)).alias("at"), F.first("content").alias("content"))
+    kinds = every.where(fixed).join(leaves, "leaf").groupBy("leaf", "template").agg(F.min(F.struct(*place)).alias("at"), F.first("content").alias("content"))
     alike = stored(_alike(stored(kinds, "kinds")), "alike")
     centres = alike.groupBy("centre").agg(F.max("size").alias("size")).select(F.col("centre").alias("template"), "centre", "size")
     general = lines.select(*place, "template").join(alike.unionByName(centres), "template").select(*place, F.col("centre").alias("template"), "size")
     general = stored(general, "general-templates")
 
-    drop = _repeats(lines, exact).union(_repeats(general, _recurring(general, DOCUMENTS)))
+    drop = _repeats(equal, exact).union(_repeats(general, _recurring(general, DOCUMENTS)))
     drop = drop.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text")).agg(F.collect_set("line").alias("drop"))
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(drop, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text")), "left")
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("drop", i))

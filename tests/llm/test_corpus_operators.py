@@ -149,6 +149,15 @@ def test_recurring_lines_go_but_for_the_first(make_docs):
         assert got[i].text == "\n".join([prose(i, 30), prose(50 + i, 25), "ok"]) and got[i].n_dropped == 2
 
 
+def test_lines_of_figures_stay_and_written_copies_go(make_docs):
+    # Figures and the address are made up for the test.
+    table = {i: " ".join(str(100 * i + k) for k in range(10)) + "\n7" for i in range(25)}
+    address = "phone 555 0101 fax 555 0102 room 12 floor 3"
+    docs = table | {i: address for i in range(30, 33)}
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(make_docs(docs)).collect()}
+    assert got == table | {30: address, 31: "", 32: ""}
+
+
 def test_rare_template_is_found_in_a_large_leaf(make_docs):
     # Log lines made up for the test; all have the same number of words and leading words.
     others = {i: "at 10:00 the " + prose(i, 9) for i in range(300)}
