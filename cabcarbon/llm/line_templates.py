@@ -17,8 +17,8 @@ DEPTH = 3
 #: A template recurs if it stands in two documents and its fixed words, counted
 #: in every document, come to this many. So short lines need more documents.
 EVIDENCE = 20
-#: Share of fixed words in a template with variable fields, and its documents at least.
-CONSTANT, DOCUMENTS = 0.6, 3
+#: Share of fixed words in a template with variable fields at least.
+CONSTANT = 0.6
 #: Lengths of the runs of words that bring lines of a leaf together.
 RUNS = (1, 4, 16)
 
@@ -44,11 +44,11 @@ def _lines(docs: DataFrame) -> DataFrame:
                         F.xxhash64("words", F.substring_index("content", " ", DEPTH)).alias("leaf"), F.xxhash64("content").alias("template"), "content")
 
 
-def _recurring(lines: DataFrame, documents: int) -> DataFrame:
+def _recurring(lines: DataFrame) -> DataFrame:
     """Templates in enough documents, with the first line that has each."""
     each = lines.where("size > 0").groupBy("template", "doc_id").agg(F.max("size").alias("size"), F.min(F.struct("text_key", "line")).alias("at"))
     found = each.groupBy("template").agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.min(F.struct("doc_id", "at")).alias("first"))
-    return found.where((F.col("n") >= documents) & (F.col("size") >= EVIDENCE)).select("template", "first")
+    return found.where((F.col("n") >= 2) & (F.col("size") >= EVIDENCE)).select("template", "first")
 
 
 def _repeats(lines: DataFrame, recurring: DataFrame) -> DataFrame:
@@ -65,12 +65,11 @@ def _alike(kinds: DataFrame) -> DataFrame:
     first of its leaf and the first that has a run of its words at the same
     place, so the work grows with the words and not with the pairs in a leaf.
     """
-    words = F.split("content", " ")
-    runs = [F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(n)), lambda i, n=n: F.xxhash64("leaf", F.lit(n), i, F.slice(words, i + 1, n))) for n in RUNS]
-    runs = kinds.select("template", "at", F.explode(F.concat(F.array("leaf"), *runs)).alias("run"))
+    runs = [F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(n)), lambda i, n=n: F.xxhash64("leaf", F.lit(n), i, F.slice("words", i + 1, n))) for n in RUNS]
+    runs = stored(kinds.select("template", "at", F.explode(F.concat(F.array("leaf"), *runs)).alias("run")), "runs")
     first = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("at", "template")).alias("first")).where("n > 1")
     pairs = runs.join(first.select("run", F.col("first.template").alias("centre")), "run").where("template != centre").select("template", "centre").distinct()
-    pairs = pairs.join(kinds.select("template", words.alias("words")), "template").join(kinds.select(F.col("template").alias("centre"), words.alias("others")), "centre")
+    pairs = pairs.join(kinds.select("template", "words"), "template").join(kinds.select(F.col("template").alias("centre"), F.col("words").alias("others")), "centre")
     same = F.size(F.filter(F.zip_with("words", "others", lambda a, b: (a == b) & (a != "0")), lambda x: x))
     return pairs.select("template", "centre", same.alias("size"), F.size("words").alias("words")).where(F.col("size") >= CONSTANT * F.col("words")).drop("words")
 
@@ -88,19 +87,22 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     lines = stored(every.drop("content"), "lines")
     place = ["doc_id", "text_key", "line"]
     equal = lines.select(*place, "template", "size").union(lines.where("copy IS NOT NULL").select(*place, "copy.*"))
-    exact = stored(_recurring(equal, 2), "recurring-lines")
+    exact = stored(_recurring(equal), "recurring-lines")
 
     fixed = F.col("size") > 0
     leaves = lines.where(fixed).groupBy("leaf").agg(F.min("template").alias("least"), F.max("template").alias("most")).where("least != most")
     leaves = stored(leaves.select("leaf"), "leaves")
     # Few lines stand in leaves with different contents, so the content of all others stays where it is.
-    kinds = every.where(fixed).join(leaves, "leaf").groupBy("leaf", "template").agg(F.min(F.struct(*place)).alias("at"), F.first("content").alias("content"))
-    alike = stored(_alike(stored(kinds, "kinds")), "alike")
+    some = stored(every.select(*place, "leaf", "template", "size", "content").join(leaves, "leaf"), "leaf-contents")
+    kinds = some.where(fixed).groupBy("leaf", "template").agg(F.min(F.struct(*place)).alias("at"), F.first("content").alias("content"))
+    # Words are stored as such, or else each run would split its line again.
+    kinds = stored(kinds.select("leaf", "template", "at", F.split("content", " ").alias("words")), "kinds")
+    alike = stored(_alike(kinds), "alike")
     centres = alike.groupBy("centre").agg(F.max("size").alias("size")).select(F.col("centre").alias("template"), "centre", "size")
     general = lines.select(*place, "template").join(alike.unionByName(centres), "template").select(*place, F.col("centre").alias("template"), "size")
     general = stored(general, "general-templates")
 
-    drop = _repeats(equal, exact).union(_repeats(general, _recurring(general, DOCUMENTS)))
+    drop = _repeats(equal, exact).union(_repeats(general, _recurring(general)))
     drop = drop.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text")).agg(F.collect_set("line").alias("drop"))
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(drop, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text")), "left")
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("drop", i))

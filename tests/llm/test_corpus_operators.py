@@ -166,6 +166,13 @@ def test_rare_template_is_found_in_a_large_leaf(make_docs):
     assert got == others | {1000: rare[1000], 1001: "", 1002: ""}
 
 
+def test_two_documents_are_enough_for_a_long_line(make_docs):
+    words = prose(1, 40).split()
+    docs = {i: " ".join([*words[:20], word, *words[21:]]) for i, word in enumerate(["harbour", "station"])}
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(make_docs(docs)).collect()}
+    assert got == {0: docs[0], 1: ""}
+
+
 def test_toxicity_and_language_hold_out(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     seen = toxicity.toxic_documents(spark, sf001).where("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("share"))
