@@ -165,8 +165,20 @@ def test_forecast_and_clusters_cover_every_fleet(spark, sf0001):
     zones = models.zone_hour_profile_clusters(spark, sf0001, k=3)
     keys = zones.select("taxi_type", "pu_location_id").collect()
     assert len(keys) == len(set(keys)) > 0
-    e = inputs.enriched(spark, sf0001, extra_columns=("pu_location_id",))
+    e = inputs.enriched(spark, sf0001, years=None, extra_columns=("pu_location_id",))
     assert len(keys) == e.select("taxi_type", "pu_location_id").distinct().count()
+    assert zones.agg(F.sum("trip_count")).first()[0] == e.count()
+
+
+def test_clusters_iterate_until_they_settle(spark):
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    # Evenly spread points settle slowly.
+    points = spark.range(0, 8000, 1, 1).select(array_to_vector(F.array(F.col("id") / 8000)).alias("profile")).cache()
+    model = models.settled_clusters(points, 40)
+    assert model.summary.numIter > 100
+    means = model.transform(points).groupBy("cluster").agg(F.avg(vector_to_array("profile")[0]).alias("mean")).collect()
+    assert all(abs(r["mean"] - model.clusterCenters()[r["cluster"]][0]) < 1e-5 for r in means)
 
 
 def test_anomaly_flags_implausible_trips(spark, sf0001):
