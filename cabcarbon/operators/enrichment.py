@@ -5,10 +5,9 @@ Each fleet's factor comes from the lookup at run time: the trip's
 (case and spaces matter). The join is an inner equi-join, so a fleet with no
 matching lookup row vanishes and a repeated row repeats the fleet's trips.
 
-The lookup side is reduced to the fleets' own vehicle types before the join
-and its size is checked: within ``MAX_BROADCAST_FACTOR_ROWS`` it is broadcast,
-so trips are never shuffled for the join. Beyond that bound the join runs as
-a shuffle join and adaptive execution splits the skewed fleet keys.
+The lookup side is reduced to the fleets' own vehicle types before the join.
+Spark knows the size of the lookup's file and broadcasts it if it is small, as
+a hand-kept list is, so trips are not shuffled for the join.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 from cabcarbon import functions as tf
 from cabcarbon.schema import DEFAULT_FLEETS, ENRICHED_TRIP_COLUMNS, fleets_for
 
-MAX_BROADCAST_FACTOR_ROWS = 100_000
-
 
 def fleet_factors(lookup: DataFrame, fleets: Sequence[str] = DEFAULT_FLEETS) -> DataFrame:
     """Lookup rows whose vehicle_type names one of the fleets, exactly."""
@@ -52,16 +49,10 @@ def add_trip_metrics(joined: DataFrame) -> DataFrame:
     )
 
 
-def join_factors(trips: DataFrame, factors: DataFrame, broadcast: bool | None = None) -> DataFrame:
-    """Pair every trip with each factor row of its fleet's vehicle type.
-
-    ``broadcast=None`` decides from the size of ``factors``, counted here.
-    """
-    if broadcast is None:
-        broadcast = factors.count() <= MAX_BROADCAST_FACTOR_ROWS
-    right = F.broadcast(factors) if broadcast else factors
+def join_factors(trips: DataFrame, factors: DataFrame) -> DataFrame:
+    """Pair every trip with each factor row of its fleet's vehicle type."""
     keyed = trips.withColumn("vehicle_type", F.concat(F.col("taxi_type"), F.lit("_taxi")))
-    return keyed.join(right, "vehicle_type", "inner")
+    return keyed.join(factors, "vehicle_type", "inner")
 
 
 def enrich_trips(
@@ -69,7 +60,6 @@ def enrich_trips(
     lookup: DataFrame,
     fleets: Sequence[str] = DEFAULT_FLEETS,
     extra_columns: Sequence[str] = (),
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Cleaned trips with their factor and derived columns, one row per pair.
 
@@ -77,7 +67,7 @@ def enrich_trips(
     ``extra_columns`` of ``cleaned`` are kept after the enriched columns.
     """
     factors = fleet_factors(lookup, fleets)
-    joined = join_factors(keep_positive_duration(cleaned), factors, broadcast)
+    joined = join_factors(keep_positive_duration(cleaned), factors)
     return add_trip_metrics(joined).select(*ENRICHED_TRIP_COLUMNS, *extra_columns)
 
 
