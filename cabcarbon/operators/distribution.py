@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MEASURES: tuple[str, ...] = ("avg_mph", "trip_co2_kgs")
@@ -119,6 +119,21 @@ def approx_quantiles(
     return agg.select(*group, F.col("n").cast("long"), *[F.col("q")[i].alias(f"p{_pct_name(p)}") for i, p in enumerate(percents)])
 
 
+def approx_measures(enriched: DataFrame, percents: Sequence[float], measures: Sequence[str] = MEASURES, accuracy: int = 10_000) -> DataFrame:
+    """Approximate percentiles of every measure per fleet, as ``approx_quantiles`` gives them.
+
+    One aggregation finds them side by side, so a fleet also has a row for a
+    measure without values: ``n`` is 0 there and the percentiles are NULL.
+    """
+    value = {m: F.when(~F.isnan(F.col(m).cast("double")), F.col(m).cast("double")) for m in measures}
+    found = enriched.groupBy("taxi_type").agg(*[
+        F.struct(F.lit(m).alias("measure"), F.count(v).alias("n"), F.percentile_approx(v, [p / 100 for p in percents], accuracy).alias("q")).alias(m)
+        for m, v in value.items()
+    ])
+    rows = found.select("taxi_type", F.explode(F.array(*measures)).alias("m"))
+    return rows.select("taxi_type", "m.measure", "m.n", *[F.col("m.q")[i].alias(f"p{_pct_name(p)}") for i, p in enumerate(percents)])
+
+
 def trip_co2_histogram(enriched: DataFrame, width: float = 0.5) -> DataFrame:
     """Trips per fleet and CO2 bin of ``width`` kg; bin = floor(x / width)."""
     x = F.col("trip_co2_kgs")
@@ -206,69 +221,19 @@ def _kept_stats(compact: DataFrame, group: str, bounds: dict) -> dict:
     return {r[group]: (r["n"], r["m"], r["s"]) for r in second.collect()}
 
 
-def heavy_hitters(
-    df: DataFrame, group: str, item: str, min_share: float = 0.01, capacity: int = 2000
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, group: str, item: str, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Items holding at least ``min_share`` of their group's rows, in one pass.
 
-    Each task folds its rows into a Misra-Gries summary of at most
-    ``capacity`` counters per group (counts only ever under-estimate, by at
-    most the task's rows / (capacity + 1)). Summaries are merged by summing
-    counters per item, a distributed aggregation, so the total error stays
-    below n / (capacity + 1). Items are reported when their estimate reaches
-    ``min_share - 1/(capacity+1)`` of the group's exact row count, which keeps
-    every item at or above ``min_share`` and none below that lower line.
+    A sketch of at most ``tracked`` items per group keeps the counts, exactly
+    while there are fewer items, and otherwise to within some n / ``tracked``.
     Returns ``(group, item, est, n)``.
     """
-    import pandas as pd
-
-    from pyspark.sql import types as T
-
-    out_schema = T.StructType(
-        [
-            T.StructField(group, T.StringType()),
-            T.StructField(item, T.LongType()),
-            T.StructField("est", T.LongType()),
-            T.StructField("is_total", T.BooleanType()),
-        ]
-    )
-
-    def summarize(batches):
-        counters: dict = {}
-        seen: dict = {}
-        for pdf in batches:
-            for g, sub in pdf.groupby(group, dropna=False):
-                vc = sub[item].value_counts(dropna=False)
-                cur = counters.get(g)
-                merged = vc if cur is None else cur.add(vc, fill_value=0)
-                if len(merged) > capacity:
-                    cut = merged.nlargest(capacity + 1).iloc[-1]
-                    merged = merged[merged > cut] - cut
-                counters[g] = merged
-                seen[g] = seen.get(g, 0) + len(sub)
-        for g, c in counters.items():
-            yield pd.DataFrame(
-                {
-                    group: [g] * (len(c) + 1),
-                    item: pd.array(list(c.index) + [None], dtype="Int64"),
-                    "est": list(c.values.astype("int64")) + [seen[g]],
-                    "is_total": [False] * len(c) + [True],
-                }
-            )
-
-    summaries = df.select(group, F.col(item).cast("long").alias(item)).mapInPandas(summarize, out_schema)
-    merged = summaries.groupBy(group, item, "is_total").agg(F.sum("est").alias("est"))
-    totals = merged.filter("is_total").groupBy(group).agg(F.sum("est").alias("n"))
-    cand = merged.filter(~F.col("is_total")).join(F.broadcast(totals), group)
-    threshold = F.col("n") * F.lit(min_share - 1.0 / (capacity + 1))
-    return cand.filter(F.col("est") >= threshold).select(group, item, "est", "n")
+    top = F.expr(f"approx_top_k({item}, {math.ceil(1 / min_share)}, {tracked})")
+    found = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"), top.alias("top")).select(group, "n", F.explode("top").alias("top"))
+    return found.select(group, F.col("top.item").alias(item), F.col("top.count").alias("est"), "n").filter(F.col("est") >= min_share * F.col("n"))
 
 
 def sample_trips(enriched: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
     """Bernoulli sample: each trip kept independently with probability ``fraction``."""
     return enriched.sample(withReplacement=False, fraction=fraction, seed=seed)
 
-
-def is_finite(c: Column) -> Column:
-    """True for non-NULL, non-NaN, finite doubles."""
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))

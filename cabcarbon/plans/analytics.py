@@ -677,8 +677,7 @@ def sigma_clipped_trip_co2(spark: SparkSession, data_dir: str, years: Years = DE
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Approximate p50, p90, p99 of speed and CO2 per fleet, from mergeable sketches."""
-    vals = dist.measures_long(inputs.enriched(spark, data_dir, years=years))
-    return dist.approx_quantiles(vals, ["taxi_type", "measure"], [50, 90, 99])
+    return dist.approx_measures(inputs.enriched(spark, data_dir, years=years), [50, 90, 99])
 
 
 def approx_co2_quantiles_by_month(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:

@@ -298,14 +298,6 @@ def approx_heavy_hitter_zones(spark: SparkSession, data_dir: str, fleets: Sequen
     return hh.select("taxi_type", F.col("pu_location_id").cast("int"), F.col("est").alias("est_trips"))
 
 
-def rejected_trips_tagged(
-    spark: SparkSession, data_dir: str, fleets: Sequence[str] = DEFAULT_FLEETS, years: Years = DEFAULT_YEARS
-) -> DataFrame:
-    """Raw rows dropped by cleaning or enrichment with the first rule that dropped them."""
-    raw = inputs.raw(spark, data_dir, fleets, years)
-    return cl.rejected_trips(raw, fleet_has_factor(spark, data_dir, fleets))
-
-
 def fleet_has_factor(spark: SparkSession, data_dir: str, fleets: Sequence[str] = DEFAULT_FLEETS) -> DataFrame:
     """``(taxi_type, has_factor)``: whether the lookup has a row for each fleet."""
     m = factor_multiplicity(read_emission_factors(spark, data_dir), fleets)

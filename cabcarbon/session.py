@@ -42,32 +42,22 @@ def local_session(cores: str | int = "*", shuffle_partitions: int = 8, app_name:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set under the output root only when unset.
+def output_root(spark: SparkSession) -> str:
+    """Root folder for stage tables written by jobs (see module docstring).
 
-    A cluster names its shared folder in ``spark.checkpoint.dir``; local runs
-    that leave it unset checkpoint beside their stage tables.
+    Only a local session may leave both settings unset: executors of a cluster
+    don't share the warehouse folder of a machine.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = os.path.join(output_root(spark), "_checkpoints")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
-
-
-def output_root(spark: SparkSession) -> str:
-    """Root folder for stage tables written by jobs (see module docstring)."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured
     ckpt = spark.conf.get("spark.checkpoint.dir", None)
     if ckpt:
         return os.path.join(ckpt, "cabcarbon-tables")
-    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "cabcarbon")
+    master = spark.conf.get("spark.master", "")
+    if master == "local" or master.startswith("local["):
+        return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "cabcarbon")
+    raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
 
 
 def job_dir(spark: SparkSession, job: str, output_dir: str | None = None) -> str:

@@ -95,9 +95,15 @@ def test_heavy_hitters_with_tiny_capacity_keep_the_error_bound(spark):
     items = [1] * 3000 + [2] * 600 + [rng.randrange(100, 5000) for _ in range(6400)]
     rng.shuffle(items)
     df = spark.createDataFrame([("x", i) for i in items], "g string, item long").repartition(5)
-    got = {r["item"]: r["est"] for r in dist.heavy_hitters(df, "g", "item", min_share=0.05, capacity=50).collect()}
+    got = {r["item"]: r["est"] for r in dist.heavy_hitters(df, "g", "item", min_share=0.05, tracked=64).collect()}
     assert 1 in got and 2 in got
-    assert 3000 - 10_000 / 51 <= got[1] <= 3000
+    assert abs(got[1] - 3000) <= 4 * 10_000 / 64
+
+
+def test_measure_without_values_has_a_row(spark):
+    trips = spark.createDataFrame([("green", 1.0, None), ("green", 3.0, float("nan")), ("yellow", 2.0, 5.0)], "taxi_type string, avg_mph double, trip_co2_kgs double")
+    got = {tuple(r) for r in dist.approx_measures(trips, [50]).collect()}
+    assert got == {("green", "avg_mph", 2, 1.0), ("green", "trip_co2_kgs", 0, None), ("yellow", "avg_mph", 1, 2.0), ("yellow", "trip_co2_kgs", 1, 5.0)}
 
 
 def sigma_clip_brute(xs, k=3.0, rounds=50):
