@@ -1,12 +1,15 @@
 """Drops lines that recur across documents, whatever their variable fields hold.
 
 Lines run down a tree of fixed depth: by their number of words, then by their
-leading words. Lines of a leaf share a template if most of their words are the
-same at the same places. The other places are variable fields.
+leading words. The rest of a line is cut into parts. Lines of a leaf share a
+template if most parts are the same at the same places; the others hold
+variable fields. Whether two lines share one depends on nothing but the two.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,9 @@ DEPTH = 3
 EVIDENCE = 20
 #: Share of fixed words in a template with variable fields at least.
 CONSTANT = 0.6
-#: Lengths of the runs of words that bring lines of a leaf together.
-RUNS = (1, 4, 16)
+#: Parts of the rest of a line, and how many a template has at least. So three
+#: variable fields, wherever they are, leave enough of them.
+PARTS, FIXED_PARTS = 7, 4
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -28,7 +32,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     "0" stands for each word with a digit, as these count as variable.
 
     ``size`` is the number of fixed words, or 0 if they are too few for a
-    template. ``copy`` stands for a line with digits as it is written.
+    template. ``copy`` stands for a line with digits as it is written. ``parts``
+    has a hash of each part and the number of its fixed words.
     """
     # Only rare white space needs the slower replacement; then single spaces part all words.
     text = F.when(F.col("text").rlike(r"[\t\r\f\x0B]|  "), F.regexp_replace("text", r"[ \t\r\f\x0B]+", " ")).otherwise(F.col("text"))
@@ -40,8 +45,13 @@ def _lines(docs: DataFrame) -> DataFrame:
     fixed = F.col("words") - F.col("variable")
     # Equal figures can stand for different things, so a line needs a letter to be a copy.
     copy = F.when((F.col("variable") > 0) & F.col("written").rlike(r"\p{L}"), F.struct(F.xxhash64("written").alias("template"), F.col("words").alias("size")))
-    return lines.select("doc_id", "text_key", "line", F.when(fixed >= CONSTANT * F.col("words"), fixed).otherwise(0).alias("size"), copy.alias("copy"),
-                        F.xxhash64("words", F.substring_index("content", " ", DEPTH)).alias("leaf"), F.xxhash64("content").alias("template"), "content")
+    lines = lines.select("doc_id", "text_key", "line", F.when(fixed >= CONSTANT * F.col("words"), fixed).otherwise(0).alias("size"), copy.alias("copy"), "words", "variable",
+                         F.xxhash64("words", F.substring_index("content", " ", DEPTH)).alias("leaf"), F.xxhash64("content").alias("template"), F.split("content", " ").alias("each"))
+    start = lambda k: (DEPTH + F.floor(k * F.greatest(F.col("words") - DEPTH, F.lit(0)) / PARTS)).cast("int")
+    part = lambda k: F.slice("each", start(k) + 1, start(k + 1) - start(k))
+    count = lambda k: F.when(F.col("variable") == 0, F.size(part(k))).otherwise(F.size(F.array_remove(part(k), "0")))
+    parts = F.array(*[F.struct(F.xxhash64(part(k)).alias("hash"), count(k).alias("fixed")) for k in range(PARTS)])
+    return lines.select("doc_id", "text_key", "line", "size", "copy", "leaf", "template", "words", F.when(F.col("size") > 0, parts).alias("parts"))
 
 
 def _recurring(lines: DataFrame) -> DataFrame:
@@ -51,27 +61,39 @@ def _recurring(lines: DataFrame) -> DataFrame:
     return found.where((F.col("n") >= 2) & (F.col("size") >= EVIDENCE)).select("template", "first")
 
 
-def _repeats(lines: DataFrame, recurring: DataFrame) -> DataFrame:
-    """All lines of recurring templates but each one's first."""
-    here = F.struct("doc_id", F.struct("text_key", "line").alias("at"))
-    return lines.join(recurring, "template").where(here != F.col("first")).select("doc_id", "text_key", "line")
-
-
-def _alike(kinds: DataFrame) -> DataFrame:
-    """Pairs of contents that share a template: ``template``, the earlier ``centre``
-    and the number of words that are the same in both.
-
-    ``kinds`` has every content of a leaf once. Each one is compared with the
-    first of its leaf and the first that has a run of its words at the same
-    place, so the work grows with the words and not with the pairs in a leaf.
-    """
-    runs = [F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(n)), lambda i, n=n: F.xxhash64("leaf", F.lit(n), i, F.slice("words", i + 1, n))) for n in RUNS]
-    runs = stored(kinds.select("template", "at", F.explode(F.concat(F.array("leaf"), *runs)).alias("run")), "runs")
-    first = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("at", "template")).alias("first")).where("n > 1")
-    pairs = runs.join(first.select("run", F.col("first.template").alias("centre")), "run").where("template != centre").select("template", "centre").distinct()
-    pairs = pairs.join(kinds.select("template", "words"), "template").join(kinds.select(F.col("template").alias("centre"), F.col("words").alias("others")), "centre")
-    same = F.size(F.filter(F.zip_with("words", "others", lambda a, b: (a == b) & (a != "0")), lambda x: x))
-    return pairs.select("template", "centre", same.alias("size"), F.size("words").alias("words")).where(F.col("size") >= CONSTANT * F.col("words")).drop("words")
+def _wordings(lines: DataFrame) -> DataFrame:
+    """Every different line of a leaf that holds several: its parts, the first
+    place and last document that have it, and the number of documents."""
+    lines = lines.where("size > 0")
+    leaves = lines.groupBy("leaf").agg(F.min("template").alias("least"), F.max("template").alias("most")).where("least != most")
+    each = lines.join(leaves.select("leaf"), "leaf").groupBy("leaf", "template", "doc_id").agg(
+        F.min(F.struct("text_key", "line")).alias("at"), F.first(F.struct("size", "words", "parts")).alias("of"))
+    return each.groupBy("leaf", "template").agg(
+        F.count("*").alias("docs"), F.min(F.struct("doc_id", "at")).alias("own"), F.max("doc_id").alias("last"), F.first("of").alias("of")
+    ).select("leaf", "template", "docs", "own", "last", "of.*")
+
+
+def _general(wordings: DataFrame) -> DataFrame:
+    """Lines that share a recurring template with variable fields: template,
+    first (its earliest place) and own (false if the template begins in another line)."""
+    parts = wordings.select("leaf", "template", F.posexplode("parts").alias("k", "part"))
+    parts = parts.select("template", F.xxhash64("leaf", "k", "part.hash").alias("key"))
+    shared = parts.groupBy("key").agg(F.min("template").alias("least"), F.max("template").alias("most")).where("least != most")
+    # Few lines have enough parts in common with any others; only these get a key for every choice of parts.
+    some = parts.join(shared.select("key"), "key").groupBy("template").count().where(F.col("count") >= FIXED_PARTS).select("template")
+    of = lambda k: F.col("parts")[k]
+    keys = [
+        F.struct(F.xxhash64("leaf", F.lit(str(kept)), *[of(k)["hash"] for k in kept]).alias("key"),
+                 (F.col("size") - sum((of(k)["fixed"] for k in set(range(PARTS)) - set(kept)), F.lit(0))).alias("fixed"))
+        for n in range(FIXED_PARTS, PARTS) for kept in combinations(range(PARTS), n)
+    ]
+    lines = wordings.join(some, "template").select("template", "docs", "own", "last", "words", F.explode(F.array(*keys)).alias("k"))
+    lines = stored(lines.select("*", "k.*").where(F.col("fixed") >= CONSTANT * F.col("words")).drop("k", "words"), "line-keys")
+    found = lines.groupBy("key").agg(F.min("own").alias("first"), F.max("last").alias("last"), F.sum(F.col("docs") * F.col("fixed")).alias("size"),
+                                     F.min("template").alias("least"), F.max("template").alias("most"))
+    found = found.where((F.col("least") != F.col("most")) & (F.col("first.doc_id") < F.col("last")) & (F.col("size") >= EVIDENCE))
+    own = F.col("own") == F.col("first")
+    return lines.join(found.select("key", "first"), "key").groupBy("template").agg(F.min("own").alias("first"), F.min(own).alias("own"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -83,26 +105,15 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     copies keeps one whole text. Null texts stay null and have no lines; blank
     lines and lines of figures without a letter always stay.
     """
-    every = _lines(docs)
-    lines = stored(every.drop("content"), "lines")
+    lines = stored(_lines(docs), "lines")
     place = ["doc_id", "text_key", "line"]
     equal = lines.select(*place, "template", "size").union(lines.where("copy IS NOT NULL").select(*place, "copy.*"))
-    exact = stored(_recurring(equal), "recurring-lines")
-
-    fixed = F.col("size") > 0
-    leaves = lines.where(fixed).groupBy("leaf").agg(F.min("template").alias("least"), F.max("template").alias("most")).where("least != most")
-    leaves = stored(leaves.select("leaf"), "leaves")
-    # Few lines stand in leaves with different contents, so the content of all others stays where it is.
-    some = stored(every.select(*place, "leaf", "template", "size", "content").join(leaves, "leaf"), "leaf-contents")
-    kinds = some.where(fixed).groupBy("leaf", "template").agg(F.min(F.struct(*place)).alias("at"), F.first("content").alias("content"))
-    # Words are stored as such, or else each run would split its line again.
-    kinds = stored(kinds.select("leaf", "template", "at", F.split("content", " ").alias("words")), "kinds")
-    alike = stored(_alike(kinds), "alike")
-    centres = alike.groupBy("centre").agg(F.max("size").alias("size")).select(F.col("centre").alias("template"), "centre", "size")
-    general = lines.select(*place, "template").join(alike.unionByName(centres), "template").select(*place, F.col("centre").alias("template"), "size")
-    general = stored(general, "general-templates")
-
-    drop = _repeats(equal, exact).union(_repeats(general, _recurring(general)))
+    general = stored(_general(stored(_wordings(lines), "wordings")), "general-templates")
+    # A line that begins a template stays; all other lines of the template go.
+    firsts = _recurring(equal).withColumn("own", F.lit(True)).unionByName(general)
+    firsts = firsts.groupBy("template").agg(F.min("first").alias("first"), F.min("own").alias("own"))
+    here = F.struct("doc_id", F.struct("text_key", "line").alias("at"))
+    drop = equal.join(firsts, "template").where(~F.col("own") | (here != F.col("first"))).select(*place)
     drop = drop.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text")).agg(F.collect_set("line").alias("drop"))
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(drop, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text")), "left")
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("drop", i))
