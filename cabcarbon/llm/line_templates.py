@@ -46,10 +46,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     # Equal figures can stand for different things, so a line needs a letter to be a copy.
     copy = F.when((F.col("variable") > 0) & F.col("written").rlike(r"\p{L}"), F.struct(F.xxhash64("written").alias("template"), F.col("words").alias("size")))
     lines = lines.select("doc_id", "text_key", "line", F.when(fixed >= CONSTANT * F.col("words"), fixed).otherwise(0).alias("size"), copy.alias("copy"), "words", "variable",
-                         F.xxhash64("words", F.substring_index("content", " ", DEPTH)).alias("leaf"), F.xxhash64("content").alias("template"), F.split("content", " ").alias("each"))
+                         F.xxhash64("words", F.substring_index("content", " ", DEPTH)).alias("leaf"), F.xxhash64("content").alias("template"),
+                         F.transform(F.split("content", " "), lambda w: F.xxhash64(w)).alias("each"))
     start = lambda k: (DEPTH + F.floor(k * F.greatest(F.col("words") - DEPTH, F.lit(0)) / PARTS)).cast("int")
     part = lambda k: F.slice("each", start(k) + 1, start(k + 1) - start(k))
-    count = lambda k: F.when(F.col("variable") == 0, F.size(part(k))).otherwise(F.size(F.array_remove(part(k), "0")))
+    count = lambda k: F.when(F.col("variable") == 0, start(k + 1) - start(k)).otherwise(F.size(F.array_remove(part(k), F.xxhash64(F.lit("0")))))
     parts = F.array(*[F.struct(F.xxhash64(part(k)).alias("hash"), count(k).alias("fixed")) for k in range(PARTS)])
     return lines.select("doc_id", "text_key", "line", "size", "copy", "leaf", "template", "words", F.when(F.col("size") > 0, parts).alias("parts"))
 

@@ -61,9 +61,9 @@ def test_templates_match_a_plain_version(make_docs):
 def test_unrelated_lines_never_hide_a_template(make_docs):
     # Log lines made up for the test: three fields of each vary, and none is a number.
     word = lambda seed: prose(seed, 1)
-    log = {i: f"the courier {word(i)} left the depot for {word(50 + i)} with nine parcels and returned to {word(90 + i)} before the evening shift began" for i in range(5)}
+    log = {i: f"the courier left the depot for {word(50 + i)} with nine parcels and {word(i)} and returned to {word(90 + i)} before the evening shift began" for i in range(5)}
     size = len(log[0].split())
-    others = {100 + i: "the courier " + prose(200 + i, size - 2) for i in range(40)}
+    others = {100 + i: "the courier left " + prose(200 + i, size - 3) for i in range(40)}
     alone = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(make_docs(log)).collect()}
     among = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(make_docs(log | others)).collect()}
     assert among == alone | others and list(alone.values()).count("") == 4
