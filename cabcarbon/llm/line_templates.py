@@ -20,11 +20,14 @@ DEPTH = 3
 #: A template recurs if it stands in two documents and its fixed words, counted
 #: in every document, come to this many. So short lines need more documents.
 EVIDENCE = 20
-#: Share of fixed words in a template with variable fields at least.
+#: Share of words without digits in a line at least, or it has no template.
 CONSTANT = 0.6
 #: Parts of the rest of a line, and how many a template has at least. So three
 #: variable fields, wherever they are, leave enough of them.
 PARTS, FIXED_PARTS = 7, 4
+#: Share of all words that its fixed parts and leading words hold at least.
+#: Words around a variable field don't count, although they may be the same.
+FIXED = 0.5
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -82,14 +85,13 @@ def _general(wordings: DataFrame) -> DataFrame:
     shared = parts.groupBy("key").agg(F.min("template").alias("least"), F.max("template").alias("most")).where("least != most")
     # Few lines have enough parts in common with any others; only these get a key for every choice of parts.
     some = parts.join(shared.select("key"), "key").groupBy("template").count().where(F.col("count") >= FIXED_PARTS).select("template")
-    of = lambda k: F.col("parts")[k]
-    keys = [
-        F.struct(F.xxhash64("leaf", F.lit(str(kept)), *[of(k)["hash"] for k in kept]).alias("key"),
-                 (F.col("size") - sum((of(k)["fixed"] for k in set(range(PARTS)) - set(kept)), F.lit(0))).alias("fixed"))
-        for n in range(FIXED_PARTS, PARTS) for kept in combinations(range(PARTS), n)
-    ]
-    lines = wordings.join(some, "template").select("template", "docs", "own", "last", "words", F.explode(F.array(*keys)).alias("k"))
-    lines = stored(lines.select("*", "k.*").where(F.col("fixed") >= CONSTANT * F.col("words")).drop("k", "words"), "line-keys")
+    choices = [F.array(*map(F.lit, kept)) for n in range(FIXED_PARTS, PARTS) for kept in combinations(range(PARTS), n)]
+    add = lambda indexes: F.aggregate(indexes, F.lit(0), lambda total, k: total + F.col("parts")[k]["fixed"])
+    leading = F.col("size") - add(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    keys = F.transform(F.array(*choices), lambda kept: F.struct(
+        F.xxhash64("leaf", kept, F.transform(kept, lambda k: F.col("parts")[k]["hash"])).alias("key"), (leading + add(kept)).alias("fixed")))
+    lines = wordings.join(some, "template").select("template", "docs", "own", "last", "words", F.explode(keys).alias("k"))
+    lines = stored(lines.select("*", "k.*").where(F.col("fixed") >= FIXED * F.col("words")).drop("k", "words"), "line-keys")
     found = lines.groupBy("key").agg(F.min("own").alias("first"), F.max("last").alias("last"), F.sum(F.col("docs") * F.col("fixed")).alias("size"),
                                      F.min("template").alias("least"), F.max("template").alias("most"))
     found = found.where((F.col("least") != F.col("most")) & (F.col("first.doc_id") < F.col("last")) & (F.col("size") >= EVIDENCE))

@@ -28,7 +28,7 @@ def plain_result(docs):
         for n in range(4, 7) if size else ():
             for kept in combinations(range(7), n):
                 same = size - sum(len(parts[k]) - parts[k].count("0") for k in range(7) if k not in kept)
-                if same >= 0.6 * len(words):
+                if same >= 0.5 * len(words):
                     keys.append((len(words), *words[:3], kept, *[tuple(parts[k]) for k in kept], same))
         for *key, same in keys:
             groups.setdefault(tuple(key), []).append((doc, at, same, tuple(words)))
