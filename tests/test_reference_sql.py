@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cabcarbon.plans import analytics as an
-from cabcarbon.plans import factor_history, flows
+from cabcarbon.plans import factor_history, flows, monthly_changes, ride_sharing, road_use
 from cabcarbon.plans import quality as qa
 from tests.conftest import assert_matches_sql
 
@@ -48,6 +48,10 @@ CASES = [
     (flows.borough_flow_report, flows.BOROUGH_FLOW_REPORT_SQL, False),
     (flows.hourly_emission_inventory, flows.HOURLY_EMISSION_INVENTORY_SQL, False),
     (factor_history.enrich_with_dated_factors, factor_history.ENRICH_WITH_DATED_FACTORS_SQL, False),
+    (road_use.peak_trips_on_road, road_use.PEAK_TRIPS_ON_ROAD_SQL, False),
+    (ride_sharing.shared_ride_savings, ride_sharing.SHARED_RIDE_SAVINGS_SQL, False),
+    (monthly_changes.co2_change_drivers, monthly_changes.CO2_CHANGE_DRIVERS_SQL, False),
+    (monthly_changes.monthly_co2_restatements, monthly_changes.MONTHLY_CO2_RESTATEMENTS_SQL, False),
     (qa.raw_row_counts, qa.RAW_ROW_COUNTS_SQL, False),
     (qa.violation_counts, qa.VIOLATION_COUNTS_SQL, False),
     (qa.count_duplicates, qa.COUNT_DUPLICATES_SQL, False),
@@ -68,6 +72,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "month_extremes", "top_trips_by_month", "late_trip_counts", "co2_by_passenger_count", "speed_percentiles",
     "raw_row_counts", "cross_file_duplicates", "co2_rollup_fleet_year_month", "emissions_report",
     "borough_flow_report", "hourly_emission_inventory", "enrich_with_dated_factors",
+    "peak_trips_on_road", "shared_ride_savings", "co2_change_drivers", "monthly_co2_restatements",
 }]
 
 
