@@ -8,7 +8,6 @@ calls are flagged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ LANGUAGES, BITS = 200, 31
 CLEAR = 0.2
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII but for letters becomes a space.
 PLAIN = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -67,7 +65,7 @@ class Model:
 
     def predict(self, text: str) -> tuple[str, float, bool]:
         """Language, its probability, and whether another comes close."""
-        if not text or not LETTER.search(text) or not self.languages:
+        if not text or not any(map(str.isalpha, text)) or not self.languages:
             return UNKNOWN, 0.0, True
         grams = ngrams(text)
         counts = np.bincount(grams, minlength=FEATURES)

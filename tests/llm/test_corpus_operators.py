@@ -191,9 +191,9 @@ def test_grammar_weighs_clauses():
 
 
 def test_odd_texts_have_languages_and_scores(make_docs):
-    docs = make_docs(ODD | {94: "12 34", 95: prose(1, 5000)})
+    docs = make_docs(ODD | {94: "12 34", 95: prose(1, 5000), 96: "½ ² ①"})
     model = language.learn_languages(docs)
-    assert {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()} == {90: "und", 91: "und", 92: "und", 93: "en", 94: "und", 95: "en"}
+    assert {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()} == {90: "und", 91: "und", 92: "und", 93: "en", 94: "und", 95: "en", 96: "und"}
     assert all(r.predicted == 0 for r in toxicity.score_toxicity(docs, toxicity.Grammar({})).collect())
 
 
