@@ -40,9 +40,10 @@ def frequent_patterns(trips: DataFrame, least_share: float = 0.02) -> DataFrame:
     fleets = rows.groupBy("taxi_type").agg(F.sum("rejected_count").alias("fleet_rejected"), F.sum("raw_count").alias("fleet_raw"))
     enough = (F.col("rejected_count") > 0) & (F.col("rejected_count") >= least_share * F.col("fleet_rejected"))
     single = rows.select("taxi_type", F.explode("items").alias("item"), "rejected_count", "raw_count").groupBy("taxi_type", "item").agg(*counts)
-    # At most 1 / least_share values of each attribute are frequent, so this is one small row per fleet.
-    frequent = single.join(fleets, "taxi_type").filter(enough).groupBy("taxi_type").agg(F.collect_list("item").alias("frequent"))
-    rows = rows.join(frequent, "taxi_type").withColumn("items", F.filter("items", lambda i: F.array_contains("frequent", i)))
+    # At most 1 / least_share values of each attribute are frequent, so this is one small row per fleet
+    # and can be sent to every task.
+    frequent = single.join(F.broadcast(fleets), "taxi_type").filter(enough).groupBy("taxi_type").agg(F.collect_list("item").alias("frequent"))
+    rows = rows.join(F.broadcast(frequent), "taxi_type").withColumn("items", F.filter("items", lambda i: F.array_contains("frequent", i)))
     rows = rows.groupBy("taxi_type", "items").agg(*counts)
     sets = [c for n in range(1, len(ATTRIBUTES) + 1) for c in combinations(range(len(ATTRIBUTES)), n)]
     # Of a row with k items only sets of the first k places exist.
@@ -50,7 +51,7 @@ def frequent_patterns(trips: DataFrame, least_share: float = 0.02) -> DataFrame:
     pattern = F.array_join(F.transform("choice", lambda i: F.get("items", i)), ", ")
     found = rows.withColumn("choice", F.explode(chosen)).groupBy("taxi_type", pattern.alias("pattern")).agg(*counts)
     lift = (F.col("rejected_count") / F.col("raw_count")) / (F.col("fleet_rejected") / F.col("fleet_raw"))
-    return found.join(fleets, "taxi_type").filter(enough).select("taxi_type", "pattern", "rejected_count", "raw_count", lift.alias("lift"))
+    return found.join(F.broadcast(fleets), "taxi_type").filter(enough).select("taxi_type", "pattern", "rejected_count", "raw_count", lift.alias("lift"))
 
 
 def rejected_trip_patterns(
