@@ -98,16 +98,28 @@ def test_chat_layouts_round_trip(spark):
         2: {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": nasty}]},
         3: {"response": "r", "prompt": "p"},
         4: {"system": "s", "instruction": "i", "output": None},
+        8: {"id": 3, "prompt": "p", "response": "r", "tags": ["x"]},
+        9: {"messages": [{"role": "user", "content": "q", "at": 1}, {"role": "assistant"}], "source": {"name": "n"}},
+        10: {"instruction": "i", "input": "more", "output": "o"},
+        11: {"instruction": "i", "input": "", "output": "o"},
     }
     rows = [(i, json.dumps(r)) for i, r in records.items()] + [(5, "not json"), (6, None), (7, '{"other": 1}')]
     df = chat.format_chats(spark.createDataFrame(rows, "id long, record string"))
     got = {r.id: r for r in df.withColumns({"turns": chat.read_back(F.col("formatted")), "learned": chat.learned_text(F.col("formatted"), F.col("loss_spans"))}).collect()}
     read = {i: [tuple(t) for t in r.turns] if r.turns is not None else None for i, r in got.items()}
     assert read == {1: turns, 2: [("user", "q"), ("assistant", nasty)], 3: [("user", "p"), ("assistant", "r")],
-                    4: [("system", "s"), ("user", "i"), ("assistant", "")], 5: None, 6: None, 7: None}
+                    4: [("system", "s"), ("user", "i"), ("assistant", "")], 5: None, 6: None, 7: None,
+                    8: [("user", "p"), ("assistant", "r")], 9: [("user", "q"), ("assistant", "")],
+                    10: [("user", "i\n\nmore"), ("assistant", "o")], 11: [("user", "i"), ("assistant", "o")]}
     assert got[1].learned == nasty + "ok" and got[1].formatted.count("<|im_end|>") == 4
 
 
+def test_very_long_conversation_is_formatted_whole(spark):
+    record = F.to_json(F.struct(F.lit("q").alias("prompt"), F.repeat(F.lit("long "), F.lit(5_000_000)).alias("response")))
+    df = chat.format_chats(spark.range(1).select("id", record.alias("record")))
+    assert df.select(F.char_length("formatted"), F.col("loss_spans")[0]["end"] - F.col("loss_spans")[0]["start"]).first()[1] == 25_000_000
+
+
 def test_near_duplicates_match_exact_similarity(make_docs):
     base = prose(1, 120).split()
     swap = lambda seed, n: " ".join("zz" + str(seed) if i % (120 // n) == 7 else w for i, w in enumerate(base)) if n else " ".join(base)
