@@ -1,10 +1,13 @@
 """Scores toxicity with a weighted finite-state grammar over clauses.
 
-A lexicon transducer turns words into symbols: insult, threat, target, negation
-and reported speech. Scope transducers follow: a negation or a reporting verb
-damps what comes after it in its clause, a target sharpens it. Only insults are
-learned, as word beginnings or whole words that labelled toxic documents use and
-others don't; the rest is plain English grammar.
+A lexicon turns the words of a clause into symbols: insult, threat, target,
+negation and reported speech. Transducers over these symbols are composed into
+one machine for each pattern of toxic clause. Negation and reported speech damp
+the insults and threats that they reach, and the pattern decides what the clause
+as a whole amounts to: a word standing alone is nothing, a threat needs someone
+it is aimed at, and an insult weighs more where someone is addressed. Only
+insults are learned, as word beginnings or whole words that labelled toxic
+documents use and others don't; the rest is plain English grammar.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -21,20 +25,23 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm.storage import stored
 
-THREATS = {"kill", "hurt", "stab", "shoot", "strangle", "hang", "burn", "murder"}
-TARGETS = {"you", "your", "yours", "yourself", "youre", "they", "them", "their"}
-NEGATIONS = {"not", "never", "isnt", "arent", "dont", "wont", "neither", "nor"}
-REPORTS = {"said", "says", "wrote", "called", "quoted", "claimed", "reported", "alleged"}
-#: Words that a negation or reporting verb reaches, and what is left of a weight there.
-SCOPE = {"negation": (3, 0.3), "report": (8, 0.5)}
-ADDRESSED = 1.25
-THREAT_WEIGHT = 4.0
+THREATS = {"kill", "hurt", "stab", "shoot", "strangle", "hang", "burn", "murder", "drown", "poison", "choke", "torture", "behead", "lynch"}
+#: What other words and marks mean to the grammar.
+MEANINGS = {
+    "target": {"you", "your", "yours", "yourself", "youre", "they", "them", "their"},
+    "negation": {"not", "never", "isnt", "arent", "dont", "wont", "neither", "nor"},
+    "report": {"said", "says", "wrote", "called", "quoted", "claimed", "reported", "alleged"},
+    "colon": {":"},
+    "stop": {".", "!", "?", ";"},
+}
+SYMBOLS = ("word", "insult", "threat", *MEANINGS)
+_MEANING = {w: symbol for symbol, own in MEANINGS.items() for w in own}
+#: Weight of a threat, and how much more a clause weighs that is aimed at someone.
+THREAT_WEIGHT, ADDRESSED = 4.0, 1.25
 #: Score of a text without any match.
 CALM = 0.05
 #: Labelled documents of each class that the lexicon is learned from at most.
 SAMPLE = 6000
-#: Entries of the lexicon at most, strongest evidence first.
-LEXICON = 1000
 #: Least likelihood ratio (G) and log-odds of an entry.
 LEAST_G, LEAST_ODDS = 20.0, 2.5
 #: Letters of a word beginning at least.
@@ -42,8 +49,80 @@ STEM = 3
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.3
 
-CLAUSE = re.compile(r"[.!?;:\n]+")
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Sentences end at a mark before white space. Of the rest, words and marks count.
+SENTENCE = re.compile(r"(?<=[.!?;])\s+")
+TOKEN = re.compile(r"[^\W\d_]+|[.!?;:]")
+WORDS = frozenset(SYMBOLS) - {"colon", "stop"}
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """``arcs`` lead from (state, symbol) to (state, symbol, weight). Without an
+    arc, state and symbol stay as they are. ``final`` has the weight of the
+    states that end a match, or is None where all do. State 0 is the first."""
+
+    arcs: dict[tuple[int, str], tuple[int, str, float]]
+    final: dict[int, float] | None = None
+
+    def step(self, state: int, symbol: str) -> tuple[int, str, float]:
+        return self.arcs.get((state, symbol), (state, symbol, 1.0))
+
+    def end(self, state: int) -> float:
+        return 1.0 if self.final is None else self.final.get(state, 0.0)
+
+
+def composed(first: Transducer, second: Transducer) -> Transducer:
+    """One transducer that does what ``second`` does to the output of ``first``."""
+    number = {(0, 0): 0}
+    arcs, final = {}, {}
+    todo = [(0, 0)]
+    while todo:
+        a, b = at = todo.pop()
+        final[number[at]] = first.end(a) * second.end(b)
+        for symbol in SYMBOLS:
+            to_a, middle, x = first.step(a, symbol)
+            to_b, out, y = second.step(b, middle)
+            if (to_a, to_b) not in number:
+                number[to_a, to_b] = len(number)
+                todo.append((to_a, to_b))
+            arcs[number[at], symbol] = (number[to_a, to_b], out, x * y)
+    return Transducer(arcs, final)
+
+
+def damping(trigger: str, reach: int, left: float, past_colon: bool) -> Transducer:
+    """After ``trigger``, insults and threats keep the share ``left`` of their
+    weight for ``reach`` words. A colon opens the reach anew or ends it."""
+    arcs = {}
+    for state in range(reach + 1):
+        for symbol in WORDS:
+            arcs[state, symbol] = (max(state - 1, 0), symbol, left if state and symbol in ("insult", "threat") else 1.0)
+        arcs[state, trigger] = (reach, trigger, 1.0)
+        arcs[state, "colon"] = (reach if state and past_colon else 0, "colon", 1.0)
+        arcs[state, "stop"] = (0, "stop", 1.0)
+    return Transducer(arcs)
+
+
+def insulting_clause() -> Transducer:
+    """An insult among other words, which weighs more beside a target."""
+    alone, other, target, described, addressed = range(1, 6)
+    arcs = {(state, "threat"): (to, "word", 0.0) for state, to in ((0, other), (alone, described))}
+    arcs |= {(state, symbol): (to, symbol, 1.0) for state, to in ((0, other), (alone, described)) for symbol in ("word", "negation", "report")}
+    arcs |= {(state, "target"): (to, "target", 1.0) for state, to in ((0, target), (other, target), (alone, addressed), (described, addressed))}
+    arcs |= {(state, "insult"): (to, "insult", 1.0) for state, to in ((0, alone), (alone, described), (other, described), (target, addressed))}
+    return Transducer(arcs, {described: 1.0, addressed: ADDRESSED})
+
+
+def threatening_clause() -> Transducer:
+    """A threat and, after it, the target that it is aimed at."""
+    threat, aimed = 1, 2
+    return Transducer({(0, "threat"): (threat, "threat", 1.0), (threat, "target"): (aimed, "target", 1.0)}, {aimed: ADDRESSED})
+
+
+#: What each pattern matches, and its machine: negation, reported speech and the pattern itself, composed.
+PATTERNS = {
+    match: reduce(composed, (damping("negation", 3, 0.3, False), damping("report", 8, 0.5, True), pattern))
+    for match, pattern in (("insult", insulting_clause()), ("threat", threatening_clause()))
+}
 
 
 def held_out(doc_id: Column) -> Column:
@@ -56,7 +135,8 @@ def learn_insults(rows: DataFrame) -> dict[str, float]:
     ``rows`` with text and toxic (0 or 1).
 
     Counts in how many documents of each class a word stands, then adds up the
-    words that begin alike. Without toxic examples the lexicon is empty.
+    words that begin alike. Without toxic examples the lexicon is empty. It
+    grows with the words of ``rows``, of which there should be a bounded number.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     counts = rows.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("n"))
@@ -72,7 +152,7 @@ def learn_insults(rows: DataFrame) -> dict[str, float]:
     odds = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("n") + 0.5) / (clean + 1))
     found = (
         entries.where("t >= 3").withColumns({"g": 2 * (part(F.col("t"), toxic) + part(F.col("n"), clean)), "odds": odds})
-        .where((F.col("g") >= LEAST_G) & (F.col("odds") >= LEAST_ODDS)).orderBy(F.desc("g"), "entry").limit(LEXICON)
+        .where((F.col("g") >= LEAST_G) & (F.col("odds") >= LEAST_ODDS))
     )
     return pruned({r.entry: (r.t, r.odds) for r in found.collect()})
 
@@ -88,24 +168,40 @@ def pruned(found: dict[str, tuple[int, float]]) -> dict[str, float]:
     return {e: found[e][1] for e in kept if not any(e[:k] in kept for k in range(STEM, len(e)))}
 
 
-def clause_matches(words: list[str], insults: dict[str, float]) -> dict[str, float]:
+def clauses(line: str) -> list[str]:
+    """The sentences of a line. One of a single word, such as a shout, belongs
+    to its neighbour."""
+    out: list[str] = []
+    held = ""
+    for piece in SENTENCE.split(line.strip()):
+        held = f"{held} {piece}" if held else piece
+        if " " in held:
+            out.append(held)
+            held = ""
+    if held and out:
+        out[-1] += " " + held
+    elif held:
+        out.append(held)
+    return out
+
+
+def clause_matches(clause: str, insults: dict[str, float]) -> dict[str, float]:
     """What a clause says against someone: word to weight."""
-    factor = ADDRESSED if TARGETS.intersection(words) else 1.0
-    out: dict[str, float] = {}
-    reach: dict[str, int] = {}
-    for i, w in enumerate(words):
-        if w in NEGATIONS:
-            reach["negation"] = i + SCOPE["negation"][0]
-        elif w in REPORTS:
-            reach["report"] = i + SCOPE["report"][0]
+    found = []
+    states = dict.fromkeys(PATTERNS, 0)
+    for w in TOKEN.findall(clause):
         weight = next((insults[e] for e in (w + "$", *(w[:k] for k in range(STEM, min(len(w), 8) + 1))) if e in insults), 0.0)
-        if not weight and w in THREATS and factor > 1:
-            weight = THREAT_WEIGHT
-        if weight:
-            for scope, end in reach.items():
-                weight *= SCOPE[scope][1] if i <= end else 1.0
-            out[w] = max(out.get(w, 0.0), weight * factor)
-    return out
+        symbol = "insult" if weight else "threat" if w in THREATS else _MEANING.get(w, "word")
+        for match, machine in PATTERNS.items():
+            states[match], out, kept = machine.step(states[match], symbol)
+            if out == match:
+                found.append((w, match, kept * (weight or THREAT_WEIGHT)))
+    whole = {match: machine.end(states[match]) for match, machine in PATTERNS.items()}
+    best: dict[str, float] = {}
+    for w, match, weight in found:
+        if whole[match]:
+            best[w] = max(best.get(w, 0.0), weight * whole[match])
+    return best
 
 
 @dataclass
@@ -129,9 +225,10 @@ class Grammar:
         total: dict[str, float] = {}
         hit = lambda t: next(finder.iter(t), None) is not None
         if hit(text):
-            for clause in filter(hit, CLAUSE.split(text)):
-                for word, weight in clause_matches(LETTERS.findall(clause), self.insults).items():
-                    total[word] = max(total.get(word, 0.0), weight)
+            for line in filter(hit, text.split("\n")):
+                for clause in filter(hit, clauses(line)):
+                    for word, weight in clause_matches(clause, self.insults).items():
+                        total[word] = max(total.get(word, 0.0), weight)
         return sum(total.values())
 
 

@@ -196,10 +196,31 @@ def test_toxicity_and_language_hold_out(spark, sf001):
 
 
 def test_grammar_weighs_clauses():
+    # Sentences made up for the test.
     insults = {"fool$": 4.0}
     said = lambda text: toxicity.Grammar(insults).evidence(text, toxicity.Grammar(insults).finder())
-    assert said("You fool!") > said("A fool.") > said("He said: a b. She wrote a fool.") > said("Not a fool.") > said("A foolish plan.") == 0
-    assert said("I will hurt you") > 0 == said("It may hurt.")
+    assert said("You fool!") == said("Fool! You are late.") == said("You are late. Fool!") == 5
+    assert said("What a fool.") == 4
+    assert said("Fool") == said("one\nfool\ntwo") == said("A foolish plan.") == 0  # a word in a list says nothing about anyone
+    assert said("He said: you fool!") == said("She wrote you are a fool.") == 2.5
+    assert said("He said no. You fool!") == 5  # the report ends with its sentence
+    assert said("You are not a fool.") == pytest.approx(1.5) and said("It did not rain: you fool!") == 5
+    assert said("He said: you are not a fool.") == pytest.approx(0.75)
+    assert said("I will hurt you") == 5 and said("It may hurt.") == said("You may hurt.") == 0
+    assert said("I will never hurt you") == pytest.approx(1.5)
+    assert said("I will hurt you, fool") == 10
+
+
+def test_composed_machines_do_what_their_parts_do_in_turn():
+    first, second = toxicity.damping("negation", 3, 0.3, False), toxicity.damping("report", 8, 0.5, True)
+    both = toxicity.composed(first, second)
+    rng = np.random.default_rng(5)
+    a = b = c = 0
+    for symbol in rng.choice(toxicity.SYMBOLS, 5000):
+        a, middle, x = first.step(a, symbol)
+        b, out, y = second.step(b, middle)
+        c, got, weight = both.step(c, symbol)
+        assert (got, weight) == (out, x * y)
 
 
 def test_odd_texts_have_languages_and_scores(make_docs):
