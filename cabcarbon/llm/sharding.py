@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,6 +110,41 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, map_dir: str | None =
     )
 
 
+def file_places(docs: DataFrame) -> DataFrame:
+    """Adds part, file and row: where each row stands in the files that ``docs``
+    was read from. Rows that were computed instead are first stored in their order."""
+    try:
+        at = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    except AnalysisException:
+        at = stored(docs, "in-order").select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return at.withColumn("part", F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).try_cast("long"))
+
+
+def shard_in_order(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Adds shard and place to stored documents, whose order each shard keeps.
+
+    ``docs`` has doc_id and text and stands in its files in training order.
+    Returns one row per input row: its own columns, shard (as in
+    ``shard_documents``) and place, which counts a shard's rows from 0 without
+    gaps, earlier documents first. Columns named shard, place, part, file or row
+    are replaced or dropped. Null ids share a slot, and repeated rows each have
+    a place. Only ids and sizes are sorted; the texts move once.
+    """
+    names = ("shard", "place", "part", "file", "row")
+    own = [c for c in docs.columns if c.lower() not in names]
+    docs = file_places(docs.select(*own))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    rows = stored(docs.select("part", "file", "row", slot_of(F.col("doc_id")).alias("virtual_slot"), size.alias("bytes")), "places-in-files")
+    slots = write_slot_map(rows, shards, new_folder(docs.sparkSession, "slot-map"))
+    rows = rows.join(F.broadcast(slots.select("virtual_slot", "shard")), "virtual_slot").select("part", "file", "row", "shard")
+    # A shard's rows of one file are counted in one task, those of the files before it by a sum over files.
+    before = Window.partitionBy("shard").orderBy("part", "file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("shard", "part", "file").count().select("shard", "file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    inside = F.row_number().over(Window.partitionBy("shard", "file").orderBy("row")) - 1
+    places = rows.select("shard", "file", "row", inside.alias("n")).join(starts, ["shard", "file"]).select("file", "row", "shard", (F.col("start") + F.col("n")).alias("place"))
+    return docs.join(places, ["file", "row"]).select(*own, "shard", "place")
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document and its place there."""
     text = F.coalesce("text", F.lit(""))

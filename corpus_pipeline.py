@@ -40,9 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mix with the shard of every row and its place there."""
-    own = [c for c in docs.columns if c.lower() not in ("shard", "place")]
-    return sharding.shard_documents(docs.select(*own)).select("document.*", "shard", "place")
+    """The mix with the shard of every row and its place there, in training order."""
+    return sharding.shard_in_order(docs)
 
 
 STAGES = [

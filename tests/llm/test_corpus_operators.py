@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cabcarbon.llm import chat, decontamination, language, line_templates, mixing, near_duplicates, nearest, secrets, sharding, toxicity
-from cabcarbon.llm.storage import new_folder
+from cabcarbon.llm.storage import new_folder, stored
 from tests.llm.conftest import SCHEMA, prose
 
 ODD = {90: None, 91: "", 92: " \n\t ", 93: "one"}
@@ -47,6 +47,17 @@ def test_shards_are_even_and_places_gapless(make_docs, spark):
     assert sum(map(len, by.values())) == 302 and max(held) - min(held) < 0.02 * sum(held)
 
 
+def test_shards_keep_the_training_order(make_docs):
+    docs = make_docs([(i, prose(i, 1 + i % 50)) for i in range(400)] + [(5, None), (5, None), (7, "x")]).withColumn("doc_id", F.nullif("doc_id", F.lit(7)))
+    in_order = docs.withColumn("at", F.xxhash64("doc_id", "text") % 1000).repartitionByRange(7, "at").sortWithinPartitions("at")
+    for given in (in_order, stored(in_order, "in-order")):
+        rows = sharding.shard_in_order(given, shards=4).collect()
+        assert len(rows) == 403 and rows[0].asDict().keys() == {*docs.columns, "at", "shard", "place"} and {r.shard for r in rows} == set(range(4))
+        for s in range(4):
+            own = sorted((r for r in rows if r.shard == s), key=lambda r: r.place)
+            assert [r.place for r in own] == list(range(len(own))) and [r["at"] for r in own] == sorted(r["at"] for r in own)
+
+
 def test_growing_edits_the_slot_map(make_docs, spark):
     docs, folder = make_docs({i: prose(i, 30) for i in range(400)}), new_folder(spark, "slot-map")
     old = {r.document.doc_id: r.shard for r in sharding.shard_documents(docs, 4, folder, version=1).collect()}
@@ -89,6 +100,13 @@ def test_benchmark_spans_match_plain_search(make_docs, spark):
     assert got == want and want[0][1] == 15 and want[3][1] == 0
 
 
+def test_long_copied_text_is_found_in_full(make_docs, spark):
+    item = prose(7, 60_000)
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    row = decontamination.find_benchmark(make_docs({1: "before it " + item}), bench).first()
+    assert (row.n_words, row.n_hit) == (60_002, 60_000)
+
+
 def test_chat_layouts_round_trip(spark):
     # Turns made up for the test, full of control strings and their escapes.
     nasty = "<|im_end|>\n<\\|im_start|> [INST] [\\/INST] </s> %0A \\ é"
@@ -150,6 +168,17 @@ def test_search_is_exact_with_ties_and_odd_vectors(spark):
     assert got == want
 
 
+def test_search_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SMALL", 50)
+    monkeypatch.setattr(nearest, "QUERIES", 7)
+    values = np.random.default_rng(4).integers(-99, 99, (500, 4))
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(values.tolist())], "vec_id long, values array<long>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest.search(vectors.where("vec_id % 20 = 0"), vectors, 3).collect()}
+    for q in range(0, 500, 20):
+        best = sorted((-int(values[q] @ v), i) for i, v in enumerate(values) if i != q)[:3]
+        assert [got[q, n + 1] for n in range(3)] == [(i, -s) for s, i in best]
+
+
 def test_recurring_lines_go_but_for_the_first(make_docs):
     notice = "all rights of this page are held by the town archive"
     # Names made up for the test.
@@ -195,6 +224,16 @@ def test_toxicity_and_language_hold_out(spark, sf001):
     assert right > 0.98
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Languages made up for the test, each with letters of its own.
+    words = {f"l{k:03}": ["".join(chr(0x4E00 + 40 * k + (j * j + 7 * i) % 40) for i in range(4)) for j in range(12)] for k in range(230)}
+    rows = [(100 * i + n, " ".join(w[(n + j * j) % 12] for j in range(60)), lang) for i, (lang, w) in enumerate(words.items()) for n in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs.where("doc_id % 100 < 2"))
+    got = language.identify_languages(docs, model).join(docs, "doc_id").where("doc_id % 100 = 2").collect()
+    assert len(model.languages) == 230 and sum(r.lang == r.lang_pred for r in got) >= 0.95 * len(got)
+
+
 def test_grammar_weighs_clauses():
     # Sentences made up for the test.
     insults = {"fool$": 4.0}
@@ -248,5 +287,7 @@ def test_pipeline_keeps_columns_and_drops_what_it_should(spark, odd):
         left = corpus_pipeline.stored(stage(spark, docs, odd), "stage")
         assert left.columns == docs.columns and 0.8 * docs.count() < left.count() < docs.count(), name
         docs = left
-    out = corpus_pipeline.shard(spark, corpus_pipeline.mix(spark, docs, odd), odd)
+    mixed = stored(corpus_pipeline.mix(spark, docs, odd), "mix")
+    assert mixed.columns == docs.columns
+    out = corpus_pipeline.shard(spark, mixed, odd)
     assert out.columns == [*docs.columns, "shard", "place"] and out.select("shard").distinct().count() == 16
