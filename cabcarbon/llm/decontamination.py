@@ -48,6 +48,16 @@ def span_keys(n: int, i: Column) -> list[Column]:
     return [F.xxhash64(span), F.xxhash64(F.lit(n), span, F.lit("span"))]
 
 
+def places(n: int) -> Column:
+    """Every place where n words begin: its number, n, fingerprint and span keys."""
+
+    def place(low: Column, i: Column) -> Column:
+        a, b = span_keys(n, i)
+        return F.struct(i.alias("i"), F.lit(n).alias("n"), low.alias("fingerprint"), a.alias("a"), b.alias("b"))
+
+    return F.transform(f"minima_{n}", place)
+
+
 def benchmark_spans(benchmark: DataFrame) -> tuple[DataFrame, list[int]]:
     """The distinct spans of all items, and their lengths: ``SPAN`` words, or
     the whole of an item that has fewer."""
@@ -81,24 +91,17 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     prints = stored(spans.select("fingerprint").distinct(), "benchmark-fingerprints")
     rows = with_fingerprints(docs.select("doc_id", "text_key", words(F.col("text")).alias("words")), lengths)
     kept = F.array_distinct(F.concat(F.array().cast("array<bigint>"), *[F.col(f"minima_{n}") for n in lengths]))
-    hits = (
-        rows.select("doc_id", "text_key", F.explode(kept).alias("fingerprint")).join(prints, "fingerprint")
-        .groupBy("doc_id", "text_key").agg(F.collect_set("fingerprint").alias("hits"))
-    )
-    hits = stored(hits, "fingerprint-hits").select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), "hits")
+    hits = rows.select("doc_id", "text_key", F.explode(kept).alias("fingerprint")).join(prints, "fingerprint").select("doc_id", "text_key").distinct()
+    hits = stored(hits, "fingerprint-hits").select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"))
 
     near = docs.join(hits, F.col("doc_id").eqNullSafe(F.col("in_doc")) & F.col("text_key").eqNullSafe(F.col("in_text")))
-    near = with_fingerprints(near.select("doc_id", "text_key", "hits", words(F.col("text")).alias("words")), lengths)
-    parts = []
+    near = with_fingerprints(near.select("doc_id", "text_key", words(F.col("text")).alias("words")), lengths)
+    # Each place goes on with its fingerprint and the hashes of its span, never with the text around it.
+    found = docs.sparkSession.createDataFrame([], "doc_id long, text_key long, i int, n int, fingerprint long, a long, b long")
     for n in lengths:
-        at = F.filter(F.sequence(F.lit(0), F.greatest(F.size("words") - n, F.lit(0))), lambda i: F.array_contains("hits", F.get(f"minima_{n}", i)))
-        a, b = span_keys(n, F.col("i"))
-        parts.append(near.select("doc_id", "text_key", "words", F.explode(at).alias("i")).select("doc_id", "text_key", "i", F.lit(n).alias("n"), a.alias("a"), b.alias("b")))
-    found = docs.sparkSession.createDataFrame([], "doc_id long, text_key long, i int, n int, a long, b long")
-    for p in parts:
-        found = found.union(p)
+        found = found.union(near.select("doc_id", "text_key", F.inline(places(n))))
     within = F.flatten(F.collect_set(F.sequence("i", F.col("i") + F.col("n") - 1)))
-    found = found.join(spans.select("a", "b", "item_ids"), ["a", "b"]).groupBy("doc_id", "text_key").agg(
+    found = found.join(spans, ["fingerprint", "a", "b"]).groupBy("doc_id", "text_key").agg(
         F.size(F.array_distinct(within)).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"))
     found = found.select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), "n_hit", "item_ids")
