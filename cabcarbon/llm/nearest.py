@@ -20,8 +20,10 @@ SCALE = 1024
 TOP = 10
 #: Every row whose id is divisible by this is a query.
 EVERY = 100
-#: Rows of a block of the index, and queries that are held against it at once.
+#: Rows of a block of the index, and queries that are held against it at once, at most.
 BLOCK, QUERIES = 1 << 16, 1 << 12
+#: Least rows for which a smaller block pays, where cores would idle otherwise.
+SMALL = 1 << 12
 
 
 class SlicedIndex:
@@ -109,12 +111,15 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = TOP) -> DataFrame:
     shorter vector counts as filled up with zeros. Every block of queries meets
     every block of the index; only the best of each pair of blocks move on.
     """
-    blocks = max(1, -(-vectors.count() // BLOCK))
+    n, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
     parts = max(1, -(-queries.count() // QUERIES))
+    blocks = max(1, -(-n // BLOCK), min(n // SMALL, 2 * cores // parts))
     part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    rows = vectors.select("vec_id", "values", part(blocks).alias("block"), every(parts).alias("part")).groupBy("block", "part")
-    asked = queries.select("vec_id", "values", part(parts).alias("part"), every(blocks).alias("block")).groupBy("block", "part")
+    # Small groups take long to search, so they mustn't be put together into tasks by their size in bytes.
+    dealt = lambda df: df.repartition(2 * blocks * parts, "block", "part").groupBy("block", "part")
+    rows = dealt(vectors.select("vec_id", "values", part(blocks).alias("block"), every(parts).alias("part")))
+    asked = dealt(queries.select("vec_id", "values", part(parts).alias("part"), every(blocks).alias("block")))
 
     def best(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
