@@ -16,12 +16,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabcarbon.llm.storage import stored
+
 #: Hashed n-grams that a classifier knows.
 FEATURES = 1 << 14
 #: Documents of each language to learn from at most.
 SAMPLE = 1500
-#: Languages at most, the most frequent first, and bits of a codeword.
-LANGUAGES, BITS = 200, 31
+#: Bits of a codeword.
+BITS = 31
 #: A lead of the winning codeword, as a share of all probability, below which a text is ambiguous.
 CLEAR = 0.2
 UNKNOWN = "und"
@@ -82,17 +84,19 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Model:
     """Learns from ``docs`` (doc_id, text, lang).
 
     Takes at most ``sample`` documents of each language, picked by a hash of
-    their id. Rows with null text or lang are left out.
+    their id. Rows with null text or lang are left out. Every language that is
+    left is learned; n-grams are counted and weighed in Spark, so that only one
+    row per language and one per n-gram reach the driver.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    top = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    sizes = known.groupBy("lang").count()
     # A hash first thins out large languages to little more than the sample, so that none fills a task.
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
-    some = known.select("doc_id", "lang").join(F.broadcast(top), "lang").where(draw * F.col("count") < 1.5 * sample)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    some = some.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample)
-    some = some.select(F.col("doc_id").alias("picked"), F.col("lang").alias("of"))
-    rows = known.join(F.broadcast(some), (F.col("doc_id") == F.col("picked")) & (F.col("lang") == F.col("of"))).select("lang", "text")
+    order = F.xxhash64("doc_id")
+    draw = F.pmod(order, F.lit(1 << 40)) / (1 << 40)
+    some = known.select("lang", order.alias("order"), draw.alias("draw")).join(sizes, "lang").where(F.col("draw") * F.col("count") < 1.5 * sample)
+    some = some.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("n") <= sample)
+    last = some.groupBy("lang").agg(F.max("order").alias("last"), F.max("count").alias("count"))
+    rows = known.join(last, "lang").where((order <= F.col("last")) & (draw * F.col("count") < 1.5 * sample)).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}
@@ -103,16 +107,21 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Model:
             at = n.nonzero()[0]
             yield pd.DataFrame({"lang": lang, "gram": at, "n": n[at]})
 
-    counts = rows.mapInPandas(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(counts["lang"].unique())
-    rates = np.ones((len(languages), FEATURES))
-    for i, lang in enumerate(languages):
-        own = counts[counts["lang"] == lang]
-        rates[i, own["gram"]] += own["n"]
-    rates /= rates.sum(axis=1, keepdims=True)
+    counts = stored(rows.mapInPandas(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-ngrams")
+    totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    languages = sorted(totals)
     codes = codewords(len(languages))
-    sides = [[np.log(rates[codes[:, k] == side].mean(axis=0)) for k in range(codes.shape[1])] for side in (1, -1)]
-    weights = (np.array(sides[0]) - np.array(sides[1])).T if codes.shape[1] else np.zeros((FEATURES, 0))
+    if not codes.shape[1]:
+        return Model(languages, codes, np.zeros((FEATURES, 0)))
+    # A language's rate of an n-gram is (n + 1) / (total + FEATURES); each side of a bit takes the mean of its languages.
+    share = np.array([1 / (totals[lang] + FEATURES) for lang in languages])
+    sides = [(codes == side) * share[:, None] / (codes == side).sum(axis=0) for side in (1, -1)]
+    each = counts.sparkSession.createDataFrame([(lang, *map(np.ndarray.tolist, row)) for lang, *row in zip(languages, *sides)], "lang string, for array<double>, against array<double>")
+    sums = [F.sum(F.col("n") * F.col(side)[k]).alias(f"{side}_{k}") for side in ("for", "against") for k in range(codes.shape[1])]
+    seen = counts.join(each, "lang").groupBy("gram").agg(*sums).toPandas()
+    rates = np.tile(np.concatenate([side.sum(axis=0) for side in sides]), (FEATURES, 1))
+    rates[seen["gram"]] += seen.drop(columns="gram").to_numpy()
+    weights = np.log(rates[:, :codes.shape[1]]) - np.log(rates[:, codes.shape[1]:])
     return Model(languages, codes, weights)
 
 
