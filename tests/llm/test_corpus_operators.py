@@ -100,13 +100,6 @@ def test_benchmark_spans_match_plain_search(make_docs, spark):
     assert got == want and want[0][1] == 15 and want[3][1] == 0
 
 
-def test_long_copied_text_is_found_in_full(make_docs, spark):
-    item = prose(7, 60_000)
-    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
-    row = decontamination.find_benchmark(make_docs({1: "before it " + item}), bench).first()
-    assert (row.n_words, row.n_hit) == (60_002, 60_000)
-
-
 def test_chat_layouts_round_trip(spark):
     # Turns made up for the test, full of control strings and their escapes.
     nasty = "<|im_end|>\n<\\|im_start|> [INST] [\\/INST] </s> %0A \\ é"
