@@ -22,6 +22,11 @@ def peak_trips(trips: DataFrame) -> DataFrame:
     touches. It adds one where it starts or the date begins and takes one away
     where it ends. These steps are summed up per instant before they are sorted,
     so a date has no more rows than instants, however many trips it has.
+
+    A date's steps are brought together first, so that tasks that still hold
+    trips need not hold sums as well. The number of partitions is given, as
+    steps take little room in a shuffle, but much more when they are sorted:
+    left to merge partitions by size, Spark would make tasks large.
     """
     midnight = lambda day: day.cast("timestamp_ntz")
     end = F.col("dropoff_ts") - F.make_dt_interval(secs=F.lit(0.000001))
@@ -32,7 +37,9 @@ def peak_trips(trips: DataFrame) -> DataFrame:
         F.struct(F.greatest(since("pickup_ts"), F.lit(0)).alias("at"), F.lit(1).alias("change")),
         F.struct(F.least(since("dropoff_ts"), F.lit(SECONDS_A_DAY)).alias("at"), F.lit(-1).alias("change")),
     )
-    changes = parts.select("taxi_type", "road_date", F.inline(steps)).groupBy("taxi_type", "road_date", "at").agg(F.sum("change").alias("change"))
+    partitions = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_date = parts.select("taxi_type", "road_date", F.inline(steps)).repartition(partitions, "taxi_type", "road_date")
+    changes = by_date.groupBy("taxi_type", "road_date", "at").agg(F.sum("change").alias("change"))
     on_road = changes.withColumn("trips", F.sum("change").over(Window.partitionBy("taxi_type", "road_date").orderBy("at")))
     top = F.max(F.struct("trips", (-F.col("at")).alias("before")))
     return on_road.groupBy("taxi_type", "road_date").agg(top.alias("top")).select(
